@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions import col_of
 
@@ -67,14 +68,34 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -
     return df.withColumn(_RANK, F.row_number().over(w)).filter(F.col(_RANK) == 1).drop(_RANK)
 
 
+_ORDERABLE = (T.StringType, T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType, T.BooleanType)
+
+
+def remaining_order(df: DataFrame, used: Iterable[str]) -> list[Column]:
+    """Ascending, NULLs last, over every other orderable column: completes an order into a total one.
+
+    Delivered rows that tie on key and delivery time are usually copies, but
+    nothing guarantees it; finishing the order on the row's own values makes
+    the survivor the same whatever the partitioning.
+    """
+    skip = set(used)
+    return [
+        F.col(f.name).asc_nulls_last()
+        for f in df.schema.fields
+        if f.name not in skip and isinstance(f.dataType, _ORDERABLE)
+    ]
+
+
 def dedup_latest(df: DataFrame, keys: Sequence[str], order_col: str, tie_break: Sequence[str] = ()) -> DataFrame:
-    """Keeps the latest-delivered row per key; ``tie_break`` settles equal times."""
-    return keep_first(df, keys, [F.col(order_col).desc(), *[F.col(c).desc() for c in tie_break]])
+    """Keeps the latest-delivered row per key; ``tie_break`` (descending), then the row's values, settle ties."""
+    order = [F.col(order_col).desc(), *[F.col(c).desc() for c in tie_break]]
+    return keep_first(df, keys, order + remaining_order(df, [*keys, order_col, *tie_break]))
 
 
 def dedup_earliest(df: DataFrame, keys: Sequence[str], order_col: str, tie_break: Sequence[str] = ()) -> DataFrame:
-    """Keeps the first-delivered row per key; ``tie_break`` settles equal times."""
-    return keep_first(df, keys, [F.col(order_col).asc(), *[F.col(c).asc() for c in tie_break]])
+    """Keeps the first-delivered row per key; ``tie_break`` (ascending), then the row's values, settle ties."""
+    order = [F.col(order_col).asc(), *[F.col(c).asc() for c in tie_break]]
+    return keep_first(df, keys, order + remaining_order(df, [*keys, order_col, *tie_break]))
 
 
 def clean_snapshots(

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.checks import audit_history, orphan_counts, reconcile_counts
 from tessera.plans.incremental import SnapshotHistory
-from tessera.plans.trips import FACT_COLUMNS, FILES_PER_DATE, build_fact
+from tessera.plans.trips import FACT_COLUMNS, build_fact
 from tessera.plans.units import SILVER_UNIT_COLUMNS, clean_unit_rows
 from tessera.sources.lineage import FILE_MODIFIED
 from tessera.sources.tables import Workspace, declare_tables, overwrite_table, table_exists
@@ -77,7 +77,6 @@ class RideTables:
             order_col=FILE_MODIFIED,
             file_cols=("source_file", FILE_MODIFIED),
             quarantine_path=self.ws.path("silver", "quarantined_trips"),
-            files_per_partition=FILES_PER_DATE,
         )
         run_insert_only_merge(stream_parquet(self.spark, self.bronze_trips, schema), merge, self.ws.checkpoint("silver_trips"))
 
@@ -96,8 +95,7 @@ class RideTables:
         if not (table_exists(self.spark, self.silver_trips) and table_exists(self.spark, self.history.dim_path)):
             return
         fact = build_fact(self.silver_trip_rows(), self.history.dimension())
-        overwrite_table(fact, self.fact_path, partition_by=["event_date"], files_per_partition=FILES_PER_DATE,
-                        key="trip_uuid")
+        overwrite_table(fact, self.fact_path, partition_by=["event_date"])
 
     def checks(self) -> dict:
         """Reconciliation after the run: fact vs silver counts, orphans, unsound unit histories."""

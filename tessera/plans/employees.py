@@ -46,7 +46,10 @@ TWO_DIM_COLUMNS = [
 EMPLOYEE_HISTORY_SQL = """
 WITH clean AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY employee_id, snapshot_date ORDER BY landed_at DESC, source_file DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY employee_id, snapshot_date
+                                 ORDER BY landed_at DESC, source_file DESC, full_name ASC NULLS LAST,
+                                          unit_code ASC NULLS LAST, cost_center ASC NULLS LAST,
+                                          job_level ASC NULLS LAST) AS rn
     FROM employee_snapshots
     WHERE employee_id IS NOT NULL AND full_name IS NOT NULL AND unit_code IS NOT NULL
       AND cost_center IS NOT NULL AND job_level IS NOT NULL AND snapshot_date IS NOT NULL

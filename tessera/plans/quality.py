@@ -15,6 +15,7 @@ from tessera.operators.cleanse import missing_any
 from tessera.plans.trips import SILVER_TRIPS_SQL, TRIP_REQUIRED, silver_trip_frame
 from tessera.plans.units import REQUIRED as UNIT_REQUIRED
 from tessera.sources.landing import TRIP_COLUMNS, trip_rows, unit_snapshots
+from tessera.streaming.silver import FIRST_DELIVERIES_SQL, first_deliveries
 
 # The trip period checked for missing delivery files.
 TRIP_PERIOD = ("2025-01-01", "2025-12-31")
@@ -77,8 +78,8 @@ FROM unit_snapshots GROUP BY snapshot_date
 
 IGNORED_SNAPSHOT_CORRECTIONS_SQL = """
 SELECT unit_code, snapshot_date, count(DISTINCT landed_at) AS deliveries,
-       arg_min(cost_center, landed_at) AS first_cost_center,
-       arg_max(cost_center, landed_at) AS last_cost_center
+       arg_min(cost_center, (landed_at, cost_center IS NULL, cost_center)) AS first_cost_center,
+       arg_max(cost_center, (landed_at, cost_center IS NOT NULL, cost_center)) AS last_cost_center
 FROM unit_snapshots
 WHERE unit_code IS NOT NULL AND snapshot_date IS NOT NULL
 GROUP BY unit_code, snapshot_date
@@ -87,8 +88,14 @@ HAVING count(DISTINCT landed_at) > 1 AND count(DISTINCT (unit_name, region, cost
 
 IGNORED_TRIP_CORRECTIONS_SQL = f"""
 SELECT trip_uuid,
-       arg_min(fare_value, landed_at) AS first_fare, arg_max(fare_value, landed_at) AS last_fare,
-       arg_min(payment_status, landed_at) AS first_status, arg_max(payment_status, landed_at) AS last_status
+       arg_min((fare_value, payment_status), (landed_at, fare_value IS NULL, fare_value, payment_status IS NULL,
+               payment_status))[1] AS first_fare,
+       arg_max((fare_value, payment_status), (landed_at, fare_value IS NOT NULL, fare_value,
+               payment_status IS NOT NULL, payment_status))[1] AS last_fare,
+       arg_min((fare_value, payment_status), (landed_at, fare_value IS NULL, fare_value, payment_status IS NULL,
+               payment_status))[2] AS first_status,
+       arg_max((fare_value, payment_status), (landed_at, fare_value IS NOT NULL, fare_value,
+               payment_status IS NOT NULL, payment_status))[2] AS last_status
 FROM trip_rows WHERE trip_uuid IS NOT NULL
 GROUP BY trip_uuid
 HAVING count(DISTINCT landed_at) > 1 AND count(DISTINCT ({", ".join(TRIP_COLUMNS)})) > 1
@@ -116,6 +123,13 @@ scored AS (
 SELECT source_file, file_date, landed_at, newest_before FROM scored WHERE newest_before > file_date
 """
 
+LATE_TRIP_PARTITIONS_SQL = f"""
+SELECT event_date, CAST({FILE_DATE_SQL} - event_date AS INTEGER) AS lag_days, count(*) AS trips
+FROM ({FIRST_DELIVERIES_SQL}) AS s
+WHERE {FILE_DATE_SQL} - event_date >= 1
+GROUP BY 1, 2
+"""
+
 CONTENT_HASH_COLLISIONS_SQL = """
 WITH combos AS (SELECT DISTINCT unit_name, region, cost_center FROM unit_snapshots)
 SELECT sha256(concat_ws('||', unit_name, region, cost_center)) AS content_hash, count(*) AS combos
@@ -123,6 +137,22 @@ FROM combos GROUP BY 1 HAVING count(*) > 1
 """
 
 
+def _earliest_first(time_col: str, values: list[str]):
+    """Ordering for ``min_by``: earliest time, then the smallest non-NULL values (NULLs last)."""
+    parts = [F.col(time_col)]
+    for v in values:
+        parts += [F.col(v).isNull(), F.col(v)]
+    return F.struct(*parts)
+
+
+def _latest_last(time_col: str, values: list[str]):
+    """Ordering for ``max_by``: latest time, then the greatest non-NULL values (NULLs first)."""
+    parts = [F.col(time_col)]
+    for v in values:
+        parts += [F.col(v).isNotNull(), F.col(v)]
+    return F.struct(*parts)
+
+
 def missing_file_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days of the trip period for which no trip file was delivered (resends count for their day)."""
     rows = trip_rows(spark, data_dir)
@@ -190,8 +220,8 @@ def ignored_snapshot_corrections(spark: SparkSession, data_dir: str) -> DataFram
     agg = rows.groupBy("unit_code", "snapshot_date").agg(
         F.count_distinct("landed_at").alias("deliveries"),
         disagree(["unit_name", "region", "cost_center"]).alias("__differs"),
-        F.min_by(F.struct("cost_center"), "landed_at").alias("__first"),
-        F.max_by(F.struct("cost_center"), "landed_at").alias("__last"),
+        F.min_by(F.struct("cost_center"), _earliest_first("landed_at", ["cost_center"])).alias("__first"),
+        F.max_by(F.struct("cost_center"), _latest_last("landed_at", ["cost_center"])).alias("__last"),
     )
     return agg.filter((F.col("deliveries") > 1) & F.col("__differs")).select(
         "unit_code",
@@ -208,8 +238,10 @@ def ignored_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     agg = rows.groupBy("trip_uuid").agg(
         F.count_distinct("landed_at").alias("__deliveries"),
         disagree(TRIP_COLUMNS).alias("__differs"),
-        F.min_by(F.struct("fare_value", "payment_status"), "landed_at").alias("__first"),
-        F.max_by(F.struct("fare_value", "payment_status"), "landed_at").alias("__last"),
+        F.min_by(F.struct("fare_value", "payment_status"),
+                 _earliest_first("landed_at", ["fare_value", "payment_status"])).alias("__first"),
+        F.max_by(F.struct("fare_value", "payment_status"),
+                 _latest_last("landed_at", ["fare_value", "payment_status"])).alias("__last"),
     )
     return agg.filter((F.col("__deliveries") > 1) & F.col("__differs")).select(
         "trip_uuid",
@@ -266,3 +298,17 @@ def content_hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     combos = unit_snapshots(spark, data_dir).select("unit_name", "region", "cost_center").distinct()
     hashed = combos.select(content_hash("unit_name", "region", "cost_center").alias("content_hash"))
     return hashed.groupBy("content_hash").agg(F.count(F.lit(1)).alias("combos")).filter(F.col("combos") > 1)
+
+
+def late_trip_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where late-delivered trips landed: per event date and days late, trips stored from a later file.
+
+    Reads the rows the insert-only trip stream keeps (each trip's first
+    delivery, :func:`~tessera.streaming.silver.first_deliveries`); a trip
+    is never dropped for its age, it lands in its own older date.
+    """
+    stored = first_deliveries(trip_rows(spark, data_dir))
+    lagged = stored.select("event_date", F.datediff(file_date("source_file"), "event_date").alias("lag_days"))
+    return lagged.filter(F.col("lag_days") >= 1).groupBy("event_date", "lag_days").agg(
+        F.count(F.lit(1)).alias("trips")
+    )

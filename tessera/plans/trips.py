@@ -19,6 +19,7 @@ from tessera.operators.joins import point_in_time_join
 from tessera.plans.units import UNIT_HISTORY_SQL, unit_history_frame
 from tessera.sources.landing import LINEAGE_COLUMNS, TRIP_COLUMNS, trip_rows
 from tessera.sources.tables import Workspace, overwrite_table
+from tessera.streaming.silver import TRIP_TIE_ORDER
 
 log = logging.getLogger(__name__)
 
@@ -38,14 +39,13 @@ FACT_COLUMNS = [
     "unit_name",
     "region",
 ]
-# Trips of one event date are spread over this many files when a layer is written.
-FILES_PER_DATE = 2
 
 # Reference SQL (DuckDB) for silver trips, over the landing table trip_rows.
-SILVER_TRIPS_SQL = """
+SILVER_TRIPS_SQL = f"""
 SELECT * EXCLUDE (rn), CAST(pickup_datetime AS DATE) AS event_date
 FROM (
-  SELECT *, row_number() OVER (PARTITION BY trip_uuid ORDER BY landed_at DESC, source_file DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY trip_uuid
+                               ORDER BY landed_at DESC, source_file DESC, {TRIP_TIE_ORDER}) AS rn
   FROM trip_rows
   WHERE trip_uuid IS NOT NULL AND pickup_datetime IS NOT NULL
 ) AS ranked
@@ -115,7 +115,7 @@ def fact_frame(spark: SparkSession, data_dir: str, carry: dict[str, str] | None
 
 
 def write_silver_trips(silver: DataFrame, path: str) -> None:
-    overwrite_table(silver, path, partition_by=["event_date"], files_per_partition=FILES_PER_DATE, key="trip_uuid")
+    overwrite_table(silver, path, partition_by=["event_date"])
 
 
 def silver_trips(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
@@ -149,5 +149,5 @@ def fact_trips(spark: SparkSession, data_dir: str, workspace: Workspace | None =
     history = spark.read.parquet(history_path)
     fact = build_fact(silver_trip_frame(spark, data_dir), history)
     path = ws.path("gold", "fact_trips")
-    overwrite_table(fact, path, partition_by=["event_date"], files_per_partition=FILES_PER_DATE, key="trip_uuid")
+    overwrite_table(fact, path, partition_by=["event_date"])
     return spark.read.parquet(path).select(*FACT_COLUMNS)

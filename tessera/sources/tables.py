@@ -91,63 +91,41 @@ def scan_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _layout(df: DataFrame, partition_by: Iterable[str], files_per_partition: int | None, key: str | None):
-    """Shuffle so each output partition value is written by a bounded number of tasks.
+def _layout(df: DataFrame, partition_by: Iterable[str]) -> DataFrame:
+    """Shuffles rows by their output partition so each partition value is written by few tasks.
 
     Without this a partitioned write after a key shuffle makes one file per
-    task and partition value. Salting the partition column by a hash of the
-    key keeps large partitions spread over ``files_per_partition`` tasks.
+    task and partition value. The ``rebalance`` hint lets adaptive execution
+    coalesce small partition values into one task and split a large one into
+    advisory-size pieces, so a heavy date never lands on a single task.
     """
     cols = list(partition_by)
-    if not cols or files_per_partition is None:
-        return df
-    exprs = [F.col(c) for c in cols]
-    if files_per_partition > 1 and key is not None:
-        exprs.append(F.pmod(F.xxhash64(F.col(key)), F.lit(files_per_partition)))
-    return df.repartition(*exprs)
-
-
-def append_table(
-    df: DataFrame,
-    path: str,
-    partition_by: Iterable[str] = (),
-    files_per_partition: int | None = None,
-    key: str | None = None,
-) -> None:
+    return df.hint("rebalance", *cols) if cols else df
+
+
+def append_table(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> None:
     """Appends rows, creating the table on first write."""
     cols = list(partition_by)
-    writer = _layout(df, cols, files_per_partition, key).write.mode("append")
+    writer = _layout(df, cols).write.mode("append")
     if cols:
         writer = writer.partitionBy(*cols)
     writer.parquet(path)
 
 
-def overwrite_table(
-    df: DataFrame,
-    path: str,
-    partition_by: Iterable[str] = (),
-    files_per_partition: int | None = None,
-    key: str | None = None,
-) -> None:
+def overwrite_table(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> None:
     """Replaces all rows and the schema. ``df`` must not read from ``path``."""
     cols = list(partition_by)
-    writer = _layout(df, cols, files_per_partition, key).write.mode("overwrite")
+    writer = _layout(df, cols).write.mode("overwrite")
     if cols:
         writer = writer.partitionBy(*cols)
     writer.parquet(path)
 
 
-def overwrite_partitions(
-    df: DataFrame,
-    path: str,
-    partition_by: Iterable[str],
-    files_per_partition: int | None = None,
-    key: str | None = None,
-) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Iterable[str]) -> None:
     """Rewrites only the partitions that occur in ``df``; the others keep their files."""
     cols = list(partition_by)
     (
-        _layout(df, cols, files_per_partition, key)
+        _layout(df, cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)

@@ -22,15 +22,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.cleanse import dedup_earliest, derive_event_date, missing_any
+from tessera.sources.landing import TRIP_COLUMNS
 from tessera.sources.tables import append_table, table_exists
 
 BATCH_ID = "_batch_id"
+# Trip columns after the id, ascending with NULLs last: the order that settles ties between deliveries.
+TRIP_TIE_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in TRIP_COLUMNS if c != "trip_uuid")
 
 # Reference SQL (DuckDB): each valid trip's first delivery, which is what the stream stores.
-FIRST_DELIVERIES_SQL = """
+FIRST_DELIVERIES_SQL = f"""
 SELECT * EXCLUDE (rn), CAST(pickup_datetime AS DATE) AS event_date
 FROM (
-  SELECT *, row_number() OVER (PARTITION BY trip_uuid ORDER BY landed_at, source_file) AS rn
+  SELECT *, row_number() OVER (PARTITION BY trip_uuid ORDER BY landed_at, source_file, {TRIP_TIE_ORDER}) AS rn
   FROM trip_rows
   WHERE trip_uuid IS NOT NULL AND pickup_datetime IS NOT NULL
 ) AS ranked
@@ -66,7 +69,6 @@ class InsertOnlyMerge:
         partition_by: str = "event_date",
         quarantine_path: str | None = None,
         audit_path: str | None = None,
-        files_per_partition: int = 1,
     ):
         self.spark = spark
         self.target_path = target_path
@@ -77,7 +79,6 @@ class InsertOnlyMerge:
         self.partition_by = partition_by
         self.quarantine_path = quarantine_path
         self.audit_path = audit_path
-        self.files_per_partition = files_per_partition
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -103,8 +104,6 @@ class InsertOnlyMerge:
                 first.withColumn(BATCH_ID, F.lit(batch_id)),
                 self.target_path,
                 partition_by=[self.partition_by],
-                files_per_partition=self.files_per_partition,
-                key=self.key,
             )
         finally:
             batch.unpersist()

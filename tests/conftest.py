@@ -1,17 +1,34 @@
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import SparkSession
 
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+def scale_dir(name: str) -> str:
+    return os.path.join(data_root(), name)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return os.path.join(data_root(), "sf0.001")
+    return scale_dir("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """A small copy of the tables with NULLs, repeated rows and repeated keys."""
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables beside the scale folders")
+    return path
 
 
 @pytest.fixture(scope="session")
@@ -23,13 +40,22 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
         .config("spark.checkpoint.dir", os.path.join(scratch, "shared"))
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .config("spark.driver.memory", "4g")
         .getOrCreate()
     )
-    session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "shared"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture()
+def scratch_dir(spark) -> str:
+    """A fresh folder under the session's shared folder."""
+    base = spark.conf.get("spark.checkpoint.dir")
+    os.makedirs(base, exist_ok=True)
+    return tempfile.mkdtemp(prefix="case-", dir=base)
