@@ -12,16 +12,20 @@ run last:
 5. silver units: clean snapshots rewritten from bronze,
 6. unit history: pending snapshot dates applied under the ledger; an
    out-of-order snapshot triggers a reset and rebuild,
-7. fact: rebuilt in full from silver trips and the history, partitioned by
-   event_date.
+7. fact: partitioned by event_date. When the history changed it is rebuilt
+   in full; when only new trips arrived (silver is insert-only) just the
+   event_date partitions of those trips are rewritten.
 
 Every step is idempotent (file checkpoints, anti joins on keys, ledger),
 so a rerun with nothing new changes no table and a run that stopped at any
-step converges when restarted.
+step converges when restarted. Derived tables remember a fingerprint of the
+files they were built from (written files are immutable and uniquely
+named), so a step whose inputs did not change is skipped.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +36,9 @@ from tessera.plans.incremental import SnapshotHistory
 from tessera.plans.trips import FACT_COLUMNS, build_fact
 from tessera.plans.units import SILVER_UNIT_COLUMNS, clean_unit_rows
 from tessera.sources.lineage import FILE_MODIFIED
-from tessera.sources.tables import Workspace, declare_tables, overwrite_table, table_exists
+from tessera.sources.tables import Workspace, declare_tables, overwrite_partitions, overwrite_table, table_exists
 from tessera.streaming.ingest import ingest_trip_files, ingest_unit_snapshots
-from tessera.streaming.silver import InsertOnlyMerge, run_insert_only_merge, stream_parquet
+from tessera.streaming.silver import BATCH_ID, InsertOnlyMerge, run_insert_only_merge, stream_parquet
 
 log = logging.getLogger(__name__)
 
@@ -83,8 +87,15 @@ class RideTables:
     def rewrite_silver_units(self) -> None:
         if not table_exists(self.spark, self.bronze_units):
             return
-        bronze = self.spark.read.parquet(self.bronze_units).withColumnRenamed(FILE_MODIFIED, "landed_at")
-        overwrite_table(clean_unit_rows(bronze).select(*SILVER_UNIT_COLUMNS), self.silver_units)
+        bronze = self.spark.read.parquet(self.bronze_units)
+        fingerprint = files_fingerprint(bronze)
+        if self._state("silver_units").get("inputs") == fingerprint:
+            return
+        overwrite_table(
+            clean_unit_rows(bronze.withColumnRenamed(FILE_MODIFIED, "landed_at")).select(*SILVER_UNIT_COLUMNS),
+            self.silver_units,
+        )
+        self._save_state("silver_units", {"inputs": fingerprint})
 
     def apply_unit_history(self) -> list:
         if not table_exists(self.spark, self.silver_units):
@@ -92,10 +103,31 @@ class RideTables:
         return self.history.run(self.spark.read.parquet(self.silver_units))
 
     def rebuild_fact(self) -> None:
+        """Brings the fact up to date with silver trips and the unit history.
+
+        A changed history can move any trip to another version, so the fact is
+        rebuilt in full. With the same history, only trips of newer silver
+        batches are new; the event_date partitions holding them are rewritten
+        from all silver trips of those dates and the others keep their files.
+        """
         if not (table_exists(self.spark, self.silver_trips) and table_exists(self.spark, self.history.dim_path)):
             return
-        fact = build_fact(self.silver_trip_rows(), self.history.dimension())
-        overwrite_table(fact, self.fact_path, partition_by=["event_date"])
+        history = self.history.dimension()
+        silver = self.silver_trip_rows()
+        history_print = files_fingerprint(history)
+        newest = silver.agg(F.max(BATCH_ID)).first()[0]
+        state = self._state("fact")
+        built = table_exists(self.spark, self.fact_path)
+        if built and state.get("history") == history_print and state.get("batch") == str(newest):
+            return
+        if built and state.get("history") == history_print and state.get("batch") is not None:
+            dates = silver.filter(F.col(BATCH_ID) > int(state["batch"])).select("event_date").distinct()
+            overwrite_partitions(
+                build_fact(silver.join(dates, "event_date", "left_semi"), history), self.fact_path, ["event_date"]
+            )
+        else:
+            overwrite_table(build_fact(silver, history), self.fact_path, partition_by=["event_date"])
+        self._save_state("fact", {"history": history_print, "batch": str(newest)})
 
     def checks(self) -> dict:
         """Reconciliation after the run: fact vs silver counts, orphans, unsound unit histories."""
@@ -125,6 +157,20 @@ class RideTables:
         self.declare()
         return self.checks() if with_checks else {}
 
+    # -- step state ----------------------------------------------------------------
+    def _state_path(self, step: str) -> str:
+        return self.ws.path("control", f"state_{step}")
+
+    def _state(self, step: str) -> dict:
+        path = self._state_path(step)
+        if not table_exists(self.spark, path):
+            return {}
+        return {r["key"]: r["value"] for r in self.spark.read.parquet(path).collect()}
+
+    def _save_state(self, step: str, values: dict) -> None:
+        rows = [(k, v) for k, v in values.items()]
+        overwrite_table(self.spark.createDataFrame(rows, "key string, value string").coalesce(1), self._state_path(step))
+
     # -- reads -------------------------------------------------------------------
     def silver_trip_rows(self) -> DataFrame:
         """Silver trips with wall-clock times as ``timestamp_ntz``, as in the landing data."""
@@ -135,3 +181,8 @@ class RideTables:
 
     def fact(self) -> DataFrame:
         return self.spark.read.parquet(self.fact_path).select(*FACT_COLUMNS)
+
+
+def files_fingerprint(df: DataFrame) -> str:
+    """A digest of the files a table is read from; it changes whenever rows are appended or rewritten."""
+    return hashlib.sha256("\n".join(sorted(df.inputFiles())).encode()).hexdigest()

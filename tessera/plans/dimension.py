@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.aggregates import key_timeline, versions_per_key
 from tessera.operators.checks import audit_history
 from tessera.operators.history import (
     assign_surrogate_keys,
@@ -139,7 +140,7 @@ FROM inc LEFT JOIN cur ON inc.unit_code = cur.unit_code
 
 def versions_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of history versions of each unit."""
-    return unit_history_frame(spark, data_dir).groupBy(UNIT_KEY).agg(F.count(F.lit(1)).alias("versions"))
+    return versions_per_key(unit_history_frame(spark, data_dir), [UNIT_KEY])
 
 
 def current_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,8 +160,7 @@ def units_as_of(spark: SparkSession, data_dir: str, date: str = AS_OF_DATE) -> D
 
 def unit_cost_center_timeline(spark: SparkSession, data_dir: str, unit_code: str = TIMELINE_UNIT) -> DataFrame:
     """One unit's cost centre, name and region across its clean snapshots, in date order."""
-    silver = silver_unit_frame(spark, data_dir).filter(F.col(UNIT_KEY) == unit_code)
-    return silver.select("snapshot_date", "cost_center", "unit_name", "region").orderBy("snapshot_date")
+    return key_timeline(silver_unit_frame(spark, data_dir), UNIT_KEY, unit_code, ["cost_center", "unit_name", "region"])
 
 
 def _with_neighbours(history: DataFrame) -> DataFrame:

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import content_hash
+from tessera.operators.aggregates import snapshot_dates
 from tessera.operators.history import assign_surrogate_keys, close_versions, mark_changes
 from tessera.sources.tables import Workspace, append_table, overwrite_table, table_exists
 
@@ -64,7 +65,7 @@ def pending_snapshots(snapshots: DataFrame, ledger: DataFrame | None, source: st
 
     The window runs over the distinct dates (one row per snapshot date).
     """
-    dates = snapshots.select(date_col).distinct()
+    dates = snapshot_dates(snapshots, date_col)
     if ledger is not None:
         done = ledger.filter(F.col("source_table") == source).select(date_col)
         dates = dates.join(done, date_col, "left_anti")

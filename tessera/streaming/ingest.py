@@ -78,13 +78,19 @@ def ingest_trip_files(
     appends nothing.
     """
     stream = add_lineage(stream_csv(spark, landing_dir, schema, max_files_per_trigger=max_files_per_trigger))
-    query = (
-        stream.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(bronze_path)
-    )
-    query.awaitTermination()
+    stream_to_table(stream, bronze_path, checkpoint)
+
+
+def stream_to_table(stream: DataFrame, path: str, checkpoint: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Appends everything available in ``stream`` to a Parquet table, creating it on first run, and waits.
+
+    The file sink commits each batch to its log, so readers never see a
+    half-written batch, and the checkpoint makes a replayed batch a no-op.
+    """
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.trigger(availableNow=True).start(path).awaitTermination()
 
 
 class AppendUnseenPairs:
