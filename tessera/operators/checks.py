@@ -96,8 +96,18 @@ def reconcile_counts(upstream: DataFrame, downstream: DataFrame, key: str) -> Da
 
 
 def compare_counts(before: DataFrame, after: DataFrame, keys: Sequence[str], count_col: str = "n") -> DataFrame:
-    """Per-key counts of two runs side by side (full outer join), with a ``differs`` flag."""
-    b = before.withColumnRenamed(count_col, "versions_first")
-    a = after.withColumnRenamed(count_col, "versions_second")
-    joined = b.join(a, list(keys), "full_outer")
-    return joined.withColumn("differs", ~F.col("versions_first").eqNullSafe(F.col("versions_second")))
+    """Per-key counts of two runs side by side (null-safe full outer join), with a ``differs`` flag.
+
+    A NULL key is a group of its own (for instance a whole-table count), so
+    keys are matched with ``<=>``.
+    """
+    b = before.select(*[F.col(k).alias(f"__b_{k}") for k in keys], F.col(count_col).alias("versions_first"))
+    a = after.select(*[F.col(k).alias(f"__a_{k}") for k in keys], F.col(count_col).alias("versions_second"))
+    cond = [F.col(f"__b_{k}").eqNullSafe(F.col(f"__a_{k}")) for k in keys]
+    joined = b.join(a, cond, "full_outer")
+    return joined.select(
+        *[F.coalesce(F.col(f"__b_{k}"), F.col(f"__a_{k}")).alias(k) for k in keys],
+        "versions_first",
+        "versions_second",
+        (~F.col("versions_first").eqNullSafe(F.col("versions_second"))).alias("differs"),
+    )

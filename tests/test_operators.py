@@ -296,3 +296,22 @@ def test_fact_keeps_one_row_per_trip_at_scale(spark, data_dir):
     fact = fact_frame(spark, data_dir)
     assert fact.count() == silver_trip_frame(spark, data_dir).count() == fact.select("trip_uuid").distinct().count()
     assert fact.filter(F.col("sk_unit").isNotNull()).count() > 0
+
+
+def test_compare_counts_matches_null_keys(spark):
+    from tessera.operators.checks import compare_counts
+
+    first = spark.createDataFrame([("A", 2), (None, 10)], "unit_code string, n bigint")
+    second = spark.createDataFrame([("A", 2), (None, 10), ("B", 1)], "unit_code string, n bigint")
+    got = {r.unit_code: (r.versions_first, r.versions_second, r.differs) for r in compare_counts(first, second, ["unit_code"]).collect()}
+    assert got == {"A": (2, 2, False), None: (10, 10, False), "B": (None, 1, True)}
+
+
+def test_merge_update_matched_changes_only_matched_rows(spark):
+    from tessera.operators.joins import merge_update_matched
+
+    target = spark.createDataFrame([(1, "A", None, True), (2, "B", None, True)], "sk bigint, k string, valid_to date, cur boolean")
+    keys = spark.createDataFrame([(2,)], "sk bigint")
+    out = merge_update_matched(target, keys, ["sk"], {"valid_to": F.lit(D(2025, 1, 31)), "cur": F.lit(False)})
+    got = {r.sk: (r.valid_to, r.cur) for r in out.collect()}
+    assert got == {1: (None, True), 2: (D(2025, 1, 31), False)}
