@@ -34,8 +34,13 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], extra: dict[str, Column]
 
 
 def disagree(columns: Sequence[str]) -> Column:
-    """Aggregate: true when the rows of a group do not all agree on ``columns`` (NULL equal to NULL)."""
-    return F.count_distinct(F.struct(*[F.col(c) for c in columns])) > 1
+    """Aggregate: true when the rows of a group do not all agree on ``columns`` (NULL equal to NULL).
+
+    The rows agree exactly when the least and the greatest of their value
+    tuples are equal, which needs no distinct aggregation.
+    """
+    values = F.struct(*[F.col(c) for c in columns])
+    return ~F.min(values).eqNullSafe(F.max(values))
 
 
 def key_uniqueness(key: str) -> list[Column]:

@@ -67,28 +67,34 @@ def assign_surrogate_keys(
 ) -> DataFrame:
     """Numbers rows ``start_after + 1, + 2, ...`` in (date, bucket, key) order, as a BIGINT.
 
-    The numbering is distributed: rows are counted per (date, bucket) - a
-    table bounded by dates times buckets - running offsets are taken over
-    that small table, and each (date, bucket) group is numbered by its key.
-    With ``buckets=1`` the keys follow (date, key) order exactly; raise it
-    when a single date holds too many rows for one task. The result is
-    deterministic, so a re-evaluated plan yields the same keys, and new keys
-    always exceed ``start_after`` (pass the stored maximum) so stored keys
-    never change.
+    The numbering is distributed: rows are counted per (date, bucket), the
+    running offsets of that count table (one row per snapshot date and
+    bucket, bounded by the calendar and not by the rows) are fetched as a
+    literal map, and each (date, bucket) group is numbered by its key with a
+    window. No join is added, so the plan's size estimate stays that of its
+    input. With ``buckets=1`` the keys follow (date, key) order exactly;
+    raise it when a single date holds too many rows for one task. The result
+    is deterministic, so a re-evaluated plan yields the same keys, and new
+    keys always exceed ``start_after`` (pass the stored maximum), so stored
+    keys never change.
     """
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)) if buckets > 1 else F.lit(0)
     tagged = df.withColumn("__bucket", bucket)
-    counts = tagged.groupBy(date_col, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
-    running = Window.orderBy(date_col, "__bucket")
-    offsets = counts.select(
-        date_col, "__bucket", (F.sum("__n").over(running) - F.col("__n")).alias("__offset")
+    counts = sorted(
+        (r[0], r[1], r[2]) for r in tagged.groupBy(date_col, "__bucket").agg(F.count(F.lit(1))).collect()
     )
+    offsets, running = [], start_after
+    for day, b, n in counts:
+        offsets += [F.lit(f"{day}#{b}"), F.lit(running)]
+        running += n
+    if not offsets:
+        return df.withColumn(out, F.lit(None).cast("bigint")).limit(0)
+    lookup = F.create_map(*offsets)
+    slot = F.concat_ws("#", F.col(date_col).cast("string"), F.col("__bucket").cast("string"))
     within = Window.partitionBy(date_col, "__bucket").orderBy(*keys)
-    return (
-        tagged.join(offsets, [date_col, "__bucket"])
-        .withColumn(out, (F.lit(start_after) + F.col("__offset") + F.row_number().over(within)).cast("bigint"))
-        .drop("__bucket", "__offset")
-    )
+    return tagged.withColumn(
+        out, (F.element_at(lookup, slot) + F.row_number().over(within)).cast("bigint")
+    ).drop("__bucket")
 
 
 def build_history(

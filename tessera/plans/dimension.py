@@ -22,7 +22,7 @@ from tessera.operators.history import (
 )
 from tessera.operators.joins import point_in_time_join
 from tessera.plans.trips import silver_trip_frame
-from tessera.plans.units import UNIT_HISTORY_SQL, SILVER_UNIT_SNAPSHOTS_SQL, silver_unit_frame, unit_history_frame
+from tessera.plans.units import SILVER_UNIT_SNAPSHOTS_SQL, UNIT_HISTORY_SQL, silver_unit_frame, unit_versions_frame
 from tessera.sources.landing import UNIT_ATTRIBUTES, UNIT_KEY, unit_snapshots
 
 # The unit followed by unit_cost_center_timeline.
@@ -140,12 +140,12 @@ FROM inc LEFT JOIN cur ON inc.unit_code = cur.unit_code
 
 def versions_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of history versions of each unit."""
-    return versions_per_key(unit_history_frame(spark, data_dir), [UNIT_KEY])
+    return versions_per_key(unit_versions_frame(spark, data_dir), [UNIT_KEY])
 
 
 def current_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's open version; units that left later snapshots keep their last attributes."""
-    return unit_history_frame(spark, data_dir).filter(F.col("is_current")).select(
+    return unit_versions_frame(spark, data_dir).filter(F.col("is_current")).select(
         UNIT_KEY, *UNIT_ATTRIBUTES, "valid_from"
     )
 
@@ -153,7 +153,7 @@ def current_units(spark: SparkSession, data_dir: str) -> DataFrame:
 def units_as_of(spark: SparkSession, data_dir: str, date: str = AS_OF_DATE) -> DataFrame:
     """The unit dimension as it stood on ``date`` (both bounds inclusive)."""
     d = F.lit(date).cast("date")
-    history = unit_history_frame(spark, data_dir)
+    history = unit_versions_frame(spark, data_dir)
     in_force = (F.col("valid_from") <= d) & (F.col("valid_to").isNull() | (F.col("valid_to") >= d))
     return history.filter(in_force).select(UNIT_KEY, *UNIT_ATTRIBUTES, "valid_from")
 
@@ -179,7 +179,7 @@ def _differs(c: str, prefix: str = "__prev_"):
 
 def cost_center_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a unit's owning cost centre, effective on the new version's start."""
-    n = _with_neighbours(unit_history_frame(spark, data_dir))
+    n = _with_neighbours(unit_versions_frame(spark, data_dir))
     return n.filter((F.col("__position") > 1) & _differs("cost_center")).select(
         UNIT_KEY,
         F.col("valid_from").alias("change_date"),
@@ -190,7 +190,7 @@ def cost_center_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_reorganizations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions whose name and region both changed from the previous version."""
-    n = _with_neighbours(unit_history_frame(spark, data_dir))
+    n = _with_neighbours(unit_versions_frame(spark, data_dir))
     return n.filter((F.col("__position") > 1) & _differs("unit_name") & _differs("region")).select(
         UNIT_KEY,
         F.col("valid_from").alias("change_date"),
@@ -203,7 +203,7 @@ def unit_reorganizations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reverted_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions identical to the version two positions earlier: a change that was undone."""
-    n = _with_neighbours(unit_history_frame(spark, data_dir))
+    n = _with_neighbours(unit_versions_frame(spark, data_dir))
     same = (F.col("__position") > 2)
     for c in UNIT_ATTRIBUTES:
         same = same & ~_differs(c, "__prev2_")
@@ -212,7 +212,7 @@ def reverted_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per unit: versions, current versions, gaps, overlaps and inverted bounds (sound: 1, 0, 0, 0)."""
-    return audit_history(unit_history_frame(spark, data_dir), [UNIT_KEY])
+    return audit_history(unit_versions_frame(spark, data_dir), [UNIT_KEY])
 
 
 def vanished_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,7 +220,7 @@ def vanished_units(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = silver_unit_frame(spark, data_dir)
     per_unit = silver.groupBy(UNIT_KEY).agg(F.max("snapshot_date").alias("last_seen"))
     latest = per_unit.agg(F.max("last_seen").alias("__latest"))
-    current = unit_history_frame(spark, data_dir).filter(F.col("is_current")).select(UNIT_KEY)
+    current = unit_versions_frame(spark, data_dir).filter(F.col("is_current")).select(UNIT_KEY)
     # A unit is listed at the latest date exactly when its own last snapshot is that date.
     seen = per_unit.join(latest, F.col("last_seen") == F.col("__latest"), "left")
     return current.join(seen, UNIT_KEY).filter(F.col("__latest").isNull()).select(UNIT_KEY, "last_seen")
@@ -261,10 +261,8 @@ def snapshot_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _incoming_changes(spark: SparkSession, data_dir: str, incoming: str, applied_through: str) -> DataFrame:
-    history = unit_history_frame(spark, data_dir)
-    current = versions_before(history, [UNIT_KEY], applied_through).select(
-        "sk_unit", UNIT_KEY, *UNIT_ATTRIBUTES, "valid_from"
-    )
+    history = unit_versions_frame(spark, data_dir)
+    current = versions_before(history, [UNIT_KEY], applied_through).select(UNIT_KEY, *UNIT_ATTRIBUTES, "valid_from")
     snapshot = silver_unit_frame(spark, data_dir).filter(F.col("snapshot_date") == F.lit(incoming).cast("date"))
     return detect_changes(snapshot.select(UNIT_KEY, *UNIT_ATTRIBUTES), current, [UNIT_KEY], UNIT_ATTRIBUTES)
 
@@ -295,7 +293,7 @@ def assign_unit_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     1, 2, ... in (valid_from, unit_code) order; new versions are numbered
     above the stored maximum, so no stored key changes.
     """
-    history = unit_history_frame(spark, data_dir)
+    history = unit_versions_frame(spark, data_dir)
     through = F.lit(APPLIED_THROUGH).cast("date")
     stored = assign_surrogate_keys(
         history.filter(F.col("valid_from") <= through).select(UNIT_KEY, "valid_from"), "valid_from", [UNIT_KEY], "sk_unit"

@@ -11,7 +11,7 @@ from tessera.functions import money
 from tessera.operators.cleanse import clean_snapshots, rejected_count
 from tessera.operators.history import build_history
 from tessera.operators.joins import point_in_time_join
-from tessera.plans.trips import FACT_TRIPS_SQL, SILVER_TRIPS_SQL, fact_frame, silver_trip_frame
+from tessera.plans.trips import FACT_TRIPS_SQL, SILVER_TRIPS_SQL, attributed_trips, fact_frame, silver_trip_frame
 from tessera.sources.landing import EMPLOYEE_ATTRIBUTES, EMPLOYEE_COLUMNS, EMPLOYEE_KEY, employee_snapshots
 from tessera.sources.tables import Workspace, overwrite_table
 
@@ -145,6 +145,12 @@ def employee_history_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return employee_history_from(clean_employee_rows(employee_snapshots(spark, data_dir)))
 
 
+def employee_versions_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee versions identified by (employee_id, valid_from), without surrogate keys."""
+    clean = clean_employee_rows(employee_snapshots(spark, data_dir))
+    return build_history(clean, keys=[EMPLOYEE_KEY], tracked=EMPLOYEE_ATTRIBUTES, with_hash=False)
+
+
 def employee_history(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Gold employee dimension: counts rejected rows without failing, builds and writes the history."""
     ws = workspace or Workspace(spark)
@@ -163,7 +169,7 @@ def employee_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves between home units, effective on the new version's start."""
     from pyspark.sql import Window
 
-    history = employee_history_frame(spark, data_dir)
+    history = employee_versions_frame(spark, data_dir)
     w = Window.partitionBy(EMPLOYEE_KEY).orderBy("valid_from")
     n = (
         history.withColumn("__pos", F.row_number().over(w))
@@ -186,7 +192,7 @@ def with_employee_version(fact: DataFrame, history: DataFrame) -> DataFrame:
         EMPLOYEE_KEY,
         "valid_from",
         "valid_to",
-        "sk_employee",
+        *(["sk_employee"] if "sk_employee" in history.columns else []),
         F.col("unit_code").alias("emp_unit_code"),
         F.col("cost_center").alias("emp_cost_center"),
         "job_level",
@@ -205,7 +211,10 @@ def fact_trips_two_dims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employee_unit_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Riders with trips charged to a unit other than their home unit on the trip date."""
-    enriched = fact_trips_two_dims(spark, data_dir).filter(F.col("emp_unit_code").isNotNull())
+    trips = attributed_trips(spark, data_dir).select("trip_uuid", "event_date", "employee_id", "unit_code", "fare_value")
+    enriched = with_employee_version(trips, employee_versions_frame(spark, data_dir)).filter(
+        F.col("emp_unit_code").isNotNull()
+    )
     mismatch = F.col("unit_code") != F.col("emp_unit_code")
     agg = enriched.groupBy(EMPLOYEE_KEY).agg(
         F.count(F.lit(1)).alias("trips"),
@@ -226,7 +235,7 @@ def riders_without_employee_version(spark: SparkSession, data_dir: str) -> DataF
     per_day = silver_trip_frame(spark, data_dir).groupBy(EMPLOYEE_KEY, "event_date").agg(
         F.count(F.lit(1)).alias("__trips")
     )
-    history = employee_history_frame(spark, data_dir)
+    history = employee_versions_frame(spark, data_dir)
     versions = history.select(EMPLOYEE_KEY, "valid_from", "valid_to", F.lit(True).alias("__covered"))
     joined = point_in_time_join(per_day, versions, [EMPLOYEE_KEY], "event_date")
     uncovered = joined.filter(F.col("__covered").isNull())

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.checks import orphan_counts, reconcile_counts
-from tessera.plans.trips import FACT_TRIPS_SQL, SILVER_TRIPS_SQL, fact_frame, silver_trip_frame
-from tessera.plans.units import UNIT_HISTORY_SQL, unit_history_frame
+from tessera.plans.trips import FACT_TRIPS_SQL, SILVER_TRIPS_SQL, attributed_trips, silver_trip_frame
+from tessera.plans.units import UNIT_HISTORY_SQL, unit_versions_frame
 
 # Unit codes are eight characters; codes that lost leading zeros are padded back to this width.
 UNIT_CODE_WIDTH = 8
@@ -62,12 +62,12 @@ def padded_code(code: str | Column = "unit_code") -> Column:
 
 def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts that found no unit version, beside all facts and their share."""
-    return orphan_counts(fact_frame(spark, data_dir), "sk_unit")
+    return orphan_counts(attributed_trips(spark, data_dir), "version_from")
 
 
 def reconcile_fact_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean-trip count, fact count and distinct fact trips; balanced when all three agree."""
-    return reconcile_counts(silver_trip_frame(spark, data_dir), fact_frame(spark, data_dir), "trip_uuid")
+    return reconcile_counts(silver_trip_frame(spark, data_dir), attributed_trips(spark, data_dir), "trip_uuid")
 
 
 def orphan_fact_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +76,9 @@ def orphan_fact_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     Orphans are reduced to (unit_code, event_date) counts before they meet
     the per-unit first version dates and the known-code list.
     """
-    orphans = fact_frame(spark, data_dir).filter(F.col("sk_unit").isNull())
+    orphans = attributed_trips(spark, data_dir).filter(F.col("version_from").isNull())
     per_day = orphans.groupBy("unit_code", "event_date").agg(F.count(F.lit(1)).alias("__trips"))
-    history = unit_history_frame(spark, data_dir)
+    history = unit_versions_frame(spark, data_dir)
     first = history.groupBy("unit_code").agg(F.min("valid_from").alias("__first_from"))
     known = history.select(F.col("unit_code").alias("__padded")).distinct().withColumn("__padded_known", F.lit(True))
     explained = per_day.join(first, "unit_code", "left").withColumn("__padded", padded_code("unit_code"))
@@ -94,7 +94,7 @@ def orphan_fact_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def damaged_unit_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip unit codes unknown as written that match a known unit once left-padded with zeros."""
     per_code = silver_trip_frame(spark, data_dir).groupBy("unit_code").agg(F.count(F.lit(1)).alias("trips"))
-    codes = unit_history_frame(spark, data_dir).select("unit_code").distinct()
+    codes = unit_versions_frame(spark, data_dir).select("unit_code").distinct()
     unknown = per_code.join(codes, "unit_code", "left_anti").withColumn("padded_code", padded_code("unit_code"))
     padded_known = codes.select(F.col("unit_code").alias("padded_code"))
     return unknown.join(padded_known, "padded_code", "left_semi").select("unit_code", "padded_code", "trips")

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import file_date, money, money_sum, month_start, normalize_label
-from tessera.plans.trips import FACT_TRIPS_SQL, SILVER_TRIPS_SQL, fact_frame, silver_trip_frame
-from tessera.plans.units import UNIT_HISTORY_SQL, unit_history_frame
+from tessera.plans.trips import FACT_TRIPS_SQL, SILVER_TRIPS_SQL, attributed_trips, silver_trip_frame
+from tessera.plans.units import UNIT_HISTORY_SQL, unit_versions_frame
 
 # Reference SQL (DuckDB) for each report, built on the fact's reference SQL.
 COST_CENTER_DAILY_SPEND_SQL = f"""
@@ -128,7 +128,7 @@ TIMELINE_UNIT = "00001001"
 
 def cost_center_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily spend per cost centre as it stood on each trip's date; NULL cost centre is its own group."""
-    fact = fact_frame(spark, data_dir)
+    fact = attributed_trips(spark, data_dir)
     return fact.groupBy("event_date", "cost_center").agg(
         F.count(F.lit(1)).alias("trips"), money_sum("fare_value").alias("fare_total")
     )
@@ -136,7 +136,7 @@ def cost_center_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly trips, spend and average fare per region in force on each trip's date."""
-    fact = fact_frame(spark, data_dir)
+    fact = attributed_trips(spark, data_dir)
     agg = fact.groupBy(month_start("event_date").alias("month"), "region").agg(
         F.count(F.lit(1)).alias("trips"),
         money_sum("fare_value").alias("fare_total"),
@@ -186,7 +186,7 @@ def monthly_rider_spend(fact: DataFrame) -> DataFrame:
 
 def employee_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly trips, exact spend and distance per rider."""
-    return monthly_rider_spend(fact_frame(spark, data_dir))
+    return monthly_rider_spend(attributed_trips(spark, data_dir))
 
 
 def top_riders_per_month(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
@@ -195,7 +195,7 @@ def top_riders_per_month(spark: SparkSession, data_dir: str, top: int = 3) -> Da
     The rank filter sits directly on ``row_number`` so Spark keeps only the
     top rows per month on each map task before the shuffle.
     """
-    spend = monthly_rider_spend(fact_frame(spark, data_dir))
+    spend = monthly_rider_spend(attributed_trips(spark, data_dir))
     w = Window.partitionBy("month").orderBy(F.col("fare_total").desc(), F.col("employee_id").asc())
     ranked = spend.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= top)
     return ranked.select("month", "rank", "employee_id", "fare_total", "trips")
@@ -246,11 +246,11 @@ def attribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     The fact is first reduced to (unit, historical cost centre) totals, so
     the join with the current versions sees one row per pair, not per trip.
     """
-    fact = fact_frame(spark, data_dir).filter(F.col("sk_unit").isNotNull())
+    fact = attributed_trips(spark, data_dir).filter(F.col("version_from").isNotNull())
     per_unit = fact.groupBy("unit_code", F.col("cost_center").alias("historical_cost_center")).agg(
         F.count(F.lit(1)).alias("trips"), F.sum(money("fare_value")).alias("fare")
     )
-    current = unit_history_frame(spark, data_dir).filter(F.col("is_current")).select(
+    current = unit_versions_frame(spark, data_dir).filter(F.col("is_current")).select(
         "unit_code", F.col("cost_center").alias("current_cost_center")
     )
     moved = per_unit.join(current, "unit_code").filter(
@@ -263,18 +263,14 @@ def attribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spend_by_unit_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips, spend and first/last trip date per unit version; aggregated before joining the history."""
-    fact = fact_frame(spark, data_dir).filter(F.col("sk_unit").isNotNull())
-    per_version = fact.groupBy("sk_unit").agg(
+    """Trips, spend and first/last trip date per unit version, the version being (unit_code, valid_from)."""
+    fact = attributed_trips(spark, data_dir).filter(F.col("version_from").isNotNull())
+    return fact.groupBy("unit_code", F.col("version_from").alias("valid_from")).agg(
         F.count(F.lit(1)).alias("trips"),
         money_sum("fare_value").alias("fare_total"),
         F.min("event_date").alias("first_event"),
         F.max("event_date").alias("last_event"),
     )
-    history = unit_history_frame(spark, data_dir).select("sk_unit", "unit_code", "valid_from")
-    return per_version.join(history, "sk_unit").select(
-        "unit_code", "valid_from", "trips", "fare_total", "first_event", "last_event"
-    )
 
 
 def trip_vs_unit_cost_center(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,8 +279,8 @@ def trip_vs_unit_cost_center(spark: SparkSession, data_dir: str) -> DataFrame:
     The trip's own cost centre rides through the point-in-time join, which
     is the same as joining the fact back to the clean trips by trip id.
     """
-    fact = fact_frame(spark, data_dir, carry={"trip_cost_center": "cost_center"}).filter(
-        F.col("sk_unit").isNotNull()
+    fact = attributed_trips(spark, data_dir, carry={"trip_cost_center": "cost_center"}).filter(
+        F.col("version_from").isNotNull()
     )
     differing = ~F.col("trip_cost_center").eqNullSafe(F.col("cost_center"))
     return fact.groupBy(month_start("event_date").alias("month")).agg(
@@ -298,13 +294,11 @@ def trip_vs_unit_cost_center(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribution_timeline(spark: SparkSession, data_dir: str, unit_code: str = TIMELINE_UNIT) -> DataFrame:
     """One unit's trips per version used: the dates on which its attribution changed."""
-    fact = fact_frame(spark, data_dir).filter((F.col("unit_code") == unit_code) & F.col("sk_unit").isNotNull())
-    per_version = fact.groupBy("sk_unit", "cost_center", "unit_name", "region").agg(
+    fact = attributed_trips(spark, data_dir).filter(
+        (F.col("unit_code") == unit_code) & F.col("version_from").isNotNull()
+    )
+    return fact.groupBy(F.col("version_from").alias("valid_from"), "cost_center", "unit_name", "region").agg(
         F.count(F.lit(1)).alias("trips"),
         F.min("event_date").alias("first_event"),
         F.max("event_date").alias("last_event"),
     )
-    history = unit_history_frame(spark, data_dir).filter(F.col("unit_code") == unit_code).select("sk_unit", "valid_from")
-    return per_version.join(history, "sk_unit").select(
-        "valid_from", "cost_center", "unit_name", "region", "trips", "first_event", "last_event"
-    )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.cleanse import dedup_latest, derive_event_date, rejected_count, split_required
 from tessera.operators.joins import point_in_time_join
-from tessera.plans.units import UNIT_HISTORY_SQL, unit_history_frame
+from tessera.plans.units import UNIT_HISTORY_SQL, unit_history_frame, unit_versions_frame
 from tessera.sources.landing import LINEAGE_COLUMNS, TRIP_COLUMNS, trip_rows
 from tessera.sources.tables import Workspace, overwrite_table
 from tessera.streaming.silver import TRIP_TIE_ORDER
@@ -104,6 +104,41 @@ def build_fact(silver: DataFrame, history: DataFrame, carry: dict[str, str] | No
     )
 
 
+def attach_versions(silver: DataFrame, versions: DataFrame, carry: dict[str, str] | None = None) -> DataFrame:
+    """Clean trips with the attributes of the unit version in force on their date.
+
+    The version is identified by ``version_from`` (its ``valid_from``;
+    NULL when the trip found no version) instead of a surrogate key, so
+    reports group by version without joining back to the history.
+    ``carry`` maps output names to trip columns that ride along.
+    """
+    carry = carry or {}
+    trips = silver.select(
+        "trip_uuid", "event_date", "employee_id", "unit_code", "fare_value", "distance_km",
+        *[F.col(src).alias(out) for out, src in carry.items()],
+    )
+    v = versions.select(
+        "unit_code", "valid_from", "valid_to",
+        F.col("valid_from").alias("version_from"),
+        F.col("cost_center").alias("__dim_cost_center"),
+        F.col("unit_name").alias("__dim_unit_name"),
+        F.col("region").alias("__dim_region"),
+    )
+    joined = point_in_time_join(trips, v, ["unit_code"], "event_date")
+    return joined.select(
+        "trip_uuid", "event_date", "employee_id", "unit_code", "fare_value", "distance_km", "version_from",
+        F.col("__dim_cost_center").alias("cost_center"),
+        F.col("__dim_unit_name").alias("unit_name"),
+        F.col("__dim_region").alias("region"),
+        *carry.keys(),
+    )
+
+
+def attributed_trips(spark: SparkSession, data_dir: str, carry: dict[str, str] | None = None) -> DataFrame:
+    """Lazy fact rows without surrogate keys, for reports (same rows as the fact)."""
+    return attach_versions(silver_trip_frame(spark, data_dir), unit_versions_frame(spark, data_dir), carry)
+
+
 def silver_trip_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips as a lazy plan over the landing rows."""
     return latest_deliveries(trip_rows(spark, data_dir)).select(*SILVER_TRIP_COLUMNS)

@@ -78,9 +78,13 @@ log = logging.getLogger(__name__)
 
 
 def clean_unit_rows(rows: DataFrame) -> DataFrame:
-    """Silver rule over delivered unit rows (landing rows or bronze rows with ``landed_at``)."""
+    """Silver rule over delivered unit rows (landing rows or bronze rows with ``landed_at``).
+
+    Rows are clustered by unit first: the dedup window (unit, date) and the
+    history windows (unit) then share that one shuffle.
+    """
     return clean_snapshots(
-        rows,
+        rows.repartition(UNIT_KEY),
         required=REQUIRED,
         keys=[UNIT_KEY, "snapshot_date"],
         order_col="landed_at",
@@ -109,6 +113,16 @@ def unit_history_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return unit_history_from(silver_unit_frame(spark, data_dir))
 
 
+def unit_versions_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unit history without surrogate keys: versions identified by (unit_code, valid_from).
+
+    Reports that only need a trip's attributes use this form; it skips the
+    key numbering, and its size estimate stays small enough for Spark to
+    broadcast it into the point-in-time join.
+    """
+    return build_history(silver_unit_frame(spark, data_dir), [UNIT_KEY], UNIT_ATTRIBUTES, with_hash=False)
+
+
 def silver_unit_snapshots(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Silver units: counts rejected rows without failing and overwrites the silver unit table.
 
