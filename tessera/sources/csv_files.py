@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 DATE_FORMAT = "yyyy-MM-dd"
 
-# Options shared by every CSV read: header line, explicit formats, empty field = NULL.
+# Options shared by every CSV read: header line, explicit formats, empty field = NULL, text kept as written,
+# quotes inside values doubled as in RFC 4180.
 CSV_OPTIONS = {
     "header": "true",
     "timestampFormat": TIMESTAMP_FORMAT,
@@ -31,7 +32,11 @@ CSV_OPTIONS = {
     "dateFormat": DATE_FORMAT,
     "nullValue": "",
     "mode": "PERMISSIVE",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
+    "quote": '"',
+    "escape": '"',
     "encoding": "UTF-8",
 }
 

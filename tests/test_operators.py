@@ -315,3 +315,16 @@ def test_merge_update_matched_changes_only_matched_rows(spark):
     out = merge_update_matched(target, keys, ["sk"], {"valid_to": F.lit(D(2025, 1, 31)), "cur": F.lit(False)})
     got = {r.sk: (r.valid_to, r.cur) for r in out.collect()}
     assert got == {1: (None, True), 2: (D(2025, 1, 31), False)}
+
+
+def test_csv_text_is_read_exactly_as_written(spark, scratch_dir):
+    from tessera.sources.csv_files import UNIT_CSV_SCHEMA, read_csv_typed
+
+    path = f"{scratch_dir}/dim_unit_snapshot-2025_02_03.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('unit_code,unit_name,region,cost_center,snapshot_date\n')
+        fh.write('00001002,Polo Cônde ,  Regional Sul,"CC-1, old",2025-02-03\n')
+        fh.write('00001003,"Name ""quoted""",R,,not-a-date\n')
+    rows = sorted(read_csv_typed(spark, path, UNIT_CSV_SCHEMA).collect())
+    assert (rows[0].unit_name, rows[0].region, rows[0].cost_center) == ("Polo Cônde ", "  Regional Sul", "CC-1, old")
+    assert (rows[1].unit_name, rows[1].cost_center, rows[1].snapshot_date) == ('Name "quoted"', None, None)
