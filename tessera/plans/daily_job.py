@@ -31,6 +31,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.aggregates import has_changes
 from tessera.operators.checks import audit_history, orphan_counts, reconcile_counts
 from tessera.plans.incremental import SnapshotHistory
 from tessera.plans.trips import FACT_COLUMNS, build_fact
@@ -103,31 +104,52 @@ class RideTables:
         return self.history.run(self.spark.read.parquet(self.silver_units))
 
     def rebuild_fact(self) -> None:
-        """Brings the fact up to date with silver trips and the unit history.
-
-        A changed history can move any trip to another version, so the fact is
-        rebuilt in full. With the same history, only trips of newer silver
-        batches are new; the event_date partitions holding them are rewritten
-        from all silver trips of those dates and the others keep their files.
+        """Brings the fact up to date with silver trips and the unit history, rewriting as little as possible.
+
+        Silver trips are insert-only, and between resets the history only
+        gains change points (appended files). A trip can change version only
+        if it is new, or if its unit gained a change point starting on or
+        before the trip's date. So the event_date partitions holding such
+        trips are rebuilt from all silver trips of those dates and replace
+        the old partitions; the others keep their files. When a change-point
+        file seen at the last build is gone (the history was reset and
+        rebuilt, keys renumbered), the fact is rebuilt in full.
         """
         if not (table_exists(self.spark, self.silver_trips) and table_exists(self.spark, self.history.dim_path)):
             return
         history = self.history.dimension()
         silver = self.silver_trip_rows()
-        history_print = files_fingerprint(history)
+        changes = self.history.changes()
+        change_files = sorted(changes.inputFiles()) if changes is not None else []
         newest = silver.agg(F.max(BATCH_ID)).first()[0]
+        newest = -1 if newest is None else newest
         state = self._state("fact")
-        built = table_exists(self.spark, self.fact_path)
-        if built and state.get("history") == history_print and state.get("batch") == str(newest):
-            return
-        if built and state.get("history") == history_print and state.get("batch") is not None:
-            dates = silver.filter(F.col(BATCH_ID) > int(state["batch"])).select("event_date").distinct()
-            overwrite_partitions(
-                build_fact(silver.join(dates, "event_date", "left_semi"), history), self.fact_path, ["event_date"]
-            )
+        seen_files = [f for f in state.get("change_files", "").split("\n") if f]
+        incremental = (
+            table_exists(self.spark, self.fact_path)
+            and state.get("batch") is not None
+            and set(seen_files) <= set(change_files)
+        )
+        if incremental:
+            touched = silver.filter(F.col(BATCH_ID) > int(state["batch"])).select("event_date")
+            new_files = [f for f in change_files if f not in set(seen_files)]
+            if new_files:
+                starts = (
+                    self.spark.read.parquet(*new_files)
+                    .groupBy("unit_code")
+                    .agg(F.min("valid_from").alias("__changed_from"))
+                )
+                moved = silver.select("unit_code", "event_date").join(starts, "unit_code").filter(
+                    F.col("event_date") >= F.col("__changed_from")
+                )
+                touched = touched.unionByName(moved.select("event_date"))
+            touched = touched.distinct()
+            if has_changes(touched):
+                rebuilt = build_fact(silver.join(touched, "event_date", "left_semi"), history)
+                overwrite_partitions(rebuilt, self.fact_path, ["event_date"])
         else:
             overwrite_table(build_fact(silver, history), self.fact_path, partition_by=["event_date"])
-        self._save_state("fact", {"history": history_print, "batch": str(newest)})
+        self._save_state("fact", {"batch": str(newest), "change_files": "\n".join(change_files)})
 
     def checks(self) -> dict:
         """Reconciliation after the run: fact vs silver counts, orphans, unsound unit histories."""
