@@ -15,7 +15,7 @@ _RANK = "__rank"
 
 
 def conform(df: DataFrame, columns: Mapping[str, str | Column] | Sequence[str]) -> DataFrame:
-    """Selects, renames and adds typed constants to meet a column contract.
+    """Selects, renames and adds typed constants to produce a fixed column layout.
 
     ``columns`` is either a list of names (kept in that order) or a mapping
     from output name to a source column name or expression, such as
