@@ -80,10 +80,24 @@ class InsertOnlyMerge:
         self.quarantine_path = quarantine_path
         self.audit_path = audit_path
 
+    def stored_matches(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        """Stored (key, batch id) rows whose key occurs in ``batch``.
+
+        The stored key column is scanned and probed with the batch's
+        distinct keys (a semi join whose build side is the micro-batch, whose
+        size maxFilesPerTrigger bounds); only the hits meet the batch
+        afterwards, so the stored keys are never shuffled.
+        """
+        keys = batch.select(self.key).where(F.col(self.key).isNotNull()).distinct()
+        return stored.select(self.key, BATCH_ID).join(keys, self.key, "left_semi")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        stored = None
         try:
             stored = self.spark.read.parquet(self.target_path) if table_exists(self.spark, self.target_path) else None
+            if stored is not None:
+                stored = self.stored_matches(stored, batch).persist(StorageLevel.MEMORY_AND_DISK)
             earlier = stored.filter(F.col(BATCH_ID) < batch_id).select(self.key) if stored is not None else None
             if self.audit_path:
                 self._audit(batch, batch_id, earlier)
@@ -107,6 +121,8 @@ class InsertOnlyMerge:
             )
         finally:
             batch.unpersist()
+            if stored is not None:
+                stored.unpersist()
 
     def _audit(self, batch: DataFrame, batch_id: int, earlier: DataFrame | None) -> None:
         bad = missing_any(self.required)
