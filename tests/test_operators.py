@@ -328,3 +328,44 @@ def test_csv_text_is_read_exactly_as_written(spark, scratch_dir):
     rows = sorted(read_csv_typed(spark, path, UNIT_CSV_SCHEMA).collect())
     assert (rows[0].unit_name, rows[0].region, rows[0].cost_center) == ("Polo Cônde ", "  Regional Sul", "CC-1, old")
     assert (rows[1].unit_name, rows[1].cost_center, rows[1].snapshot_date) == ('Name "quoted"', None, None)
+
+
+def test_small_operators_on_snapshots(spark):
+    from tessera.operators.aggregates import has_changes, list_snapshots, row_count, snapshot_dates, versions_per_key
+    from tessera.operators.cleanse import conform, current_versions, snapshot_at
+
+    snaps = spark.createDataFrame(
+        [("B", "n", "r", "c", D(2025, 2, 1)), ("A", "n", "r", "c", D(2025, 2, 1)), ("A", "n", "r", "c2", D(2025, 1, 1))],
+        SNAPSHOT_SCHEMA,
+    )
+    assert sorted(r[0] for r in snapshot_dates(snaps).collect()) == [D(2025, 1, 1), D(2025, 2, 1)]
+    assert row_count(snaps).first().rows == 3
+    assert [r.unit_code for r in snapshot_at(snaps, "2025-02-01").orderBy("unit_code").collect()] == ["A", "B"]
+    assert [(r.unit_code, r.snapshot_date) for r in list_snapshots(snaps, ["unit_code"]).collect()] == [
+        ("A", D(2025, 1, 1)), ("A", D(2025, 2, 1)), ("B", D(2025, 2, 1))
+    ]
+    history = build_history(snaps, ["unit_code"], TRACKED)
+    assert {r.unit_code: r.versions for r in versions_per_key(history, ["unit_code"]).collect()} == {"A": 2, "B": 1}
+    assert sorted(r.unit_code for r in current_versions(history).collect()) == ["A", "B"]
+    shaped = conform(history, {"code": "unit_code", "valid_to": F.lit(None).cast("date")})
+    assert shaped.columns == ["code", "valid_to"] and dict(shaped.dtypes)["valid_to"] == "date"
+    assert has_changes(snaps) and not has_changes(snaps.limit(0))
+
+
+def test_one_unit_filter_reaches_the_scan(spark, data_dir):
+    from tessera.plans.dimension import unit_cost_center_timeline
+
+    lines = unit_cost_center_timeline(spark, data_dir)._jdf.queryExecution().executedPlan().toString().split("\n")
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "unit_snapshots" in line)
+    # The filter sits directly on the scan, below the dedup and history windows that partition by unit.
+    assert "Filter" in lines[scan - 1] and "= 00001001)" in lines[scan - 1]
+    assert any("Window" in line for line in lines[:scan])
+
+
+def test_fact_plan_reads_only_needed_columns_and_broadcasts_versions(spark, data_dir):
+    from tessera.plans.spend import cost_center_daily_spend
+
+    plan = cost_center_daily_spend(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "NestedLoopJoin" not in plan
+    unit_scan = [line for line in plan.split("\n") if "unit_snapshots.parquet" in line][0]
+    assert "ReadSchema: struct<unit_code:string,unit_name:string,region:string,cost_center:string,snapshot_date:date" in unit_scan
