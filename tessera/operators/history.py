@@ -143,9 +143,9 @@ def history_in_application_order(
     applied out of order, ``valid_to`` can fall before ``valid_from``.
     """
     hashed = snapshots.withColumn(CONTENT_HASH, content_hash(*tracked))
-    points = mark_changes(hashed, keys, tracked, [application_order], compare=[CONTENT_HASH])
+    points = mark_changes(hashed, keys, tracked, [application_order, date_col], compare=[CONTENT_HASH])
     points = points.select(*keys, *tracked, CONTENT_HASH, F.col(date_col).alias(VALID_FROM), application_order)
-    return close_versions(points, keys, [application_order]).drop(application_order)
+    return close_versions(points, keys, [application_order, VALID_FROM]).drop(application_order)
 
 
 def versions_before(history: DataFrame, keys: Sequence[str], date) -> DataFrame:

@@ -21,7 +21,7 @@ from tessera.operators.history import (
     versions_before,
 )
 from tessera.operators.joins import point_in_time_join
-from tessera.plans.trips import silver_trip_frame
+from tessera.plans.trips import SILVER_TRIPS_SQL, silver_trip_frame
 from tessera.plans.units import SILVER_UNIT_SNAPSHOTS_SQL, UNIT_HISTORY_SQL, silver_unit_frame, unit_versions_frame
 from tessera.sources.landing import UNIT_ATTRIBUTES, UNIT_KEY, unit_snapshots
 
@@ -122,14 +122,17 @@ FROM dates LEFT JOIN paired ON paired.d = dates.snapshot_date
 GROUP BY 1, 2
 """
 
-SNAPSHOT_CHANGES_SQL = f"""
+# The current versions as of the last applied date, and the incoming clean snapshot.
+INCOMING_SQL = f"""
 WITH h AS ({UNIT_HISTORY_SQL}),
 cur AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY unit_code ORDER BY valid_from DESC) AS rn
                  FROM h WHERE valid_from <= DATE '{APPLIED_THROUGH}') AS r WHERE rn = 1
 ),
 inc AS (SELECT * FROM ({SILVER_UNIT_SNAPSHOTS_SQL}) AS s WHERE snapshot_date = DATE '{INCOMING_DATE}')
-SELECT inc.unit_code,
+SELECT inc.unit_code, inc.unit_name, inc.region, inc.cost_center,
+       cur.unit_code AS cur_code, cur.unit_name AS cur_name, cur.region AS cur_region,
+       cur.cost_center AS cur_cc, cur.valid_from AS cur_from,
        CASE WHEN cur.unit_code IS NULL THEN 'new'
             WHEN inc.unit_name IS DISTINCT FROM cur.unit_name OR inc.region IS DISTINCT FROM cur.region
               OR inc.cost_center IS DISTINCT FROM cur.cost_center THEN 'changed'
@@ -137,6 +140,61 @@ SELECT inc.unit_code,
 FROM inc LEFT JOIN cur ON inc.unit_code = cur.unit_code
 """
 
+SNAPSHOT_CHANGES_SQL = f"""
+SELECT unit_code, change_type FROM ({INCOMING_SQL}) AS c
+"""
+
+EXPIRE_CHANGED_VERSIONS_SQL = f"""
+SELECT cur_code AS unit_code, cur_from AS valid_from, cur_name AS unit_name, cur_region AS region,
+       cur_cc AS cost_center, CAST(DATE '{INCOMING_DATE}' - 1 AS DATE) AS valid_to, false AS is_current
+FROM ({INCOMING_SQL}) AS c WHERE change_type = 'changed'
+"""
+
+OPEN_NEW_VERSIONS_SQL = f"""
+SELECT unit_code, unit_name, region, cost_center,
+       sha256(concat_ws('||', unit_name, region, cost_center)) AS content_hash,
+       DATE '{INCOMING_DATE}' AS valid_from, CAST(NULL AS DATE) AS valid_to, true AS is_current
+FROM ({INCOMING_SQL}) AS c WHERE change_type IN ('new', 'changed')
+"""
+
+ASSIGN_UNIT_KEYS_SQL = f"""
+WITH stored AS (
+  SELECT unit_code, valid_from, CAST(row_number() OVER (ORDER BY valid_from, unit_code) AS BIGINT) AS sk_unit
+  FROM ({UNIT_HISTORY_SQL}) AS h WHERE valid_from <= DATE '{APPLIED_THROUGH}'
+),
+new AS (SELECT unit_code, valid_from FROM ({OPEN_NEW_VERSIONS_SQL}) AS o)
+SELECT unit_code, valid_from, sk_unit FROM stored
+UNION ALL
+SELECT unit_code, valid_from,
+       CAST((SELECT coalesce(max(sk_unit), 0) FROM stored) + row_number() OVER (ORDER BY valid_from, unit_code) AS BIGINT)
+FROM new
+"""
+
+LANDING_ORDER_HISTORY_SQL = f"""
+WITH s AS ({SILVER_UNIT_SNAPSHOTS_SQL}),
+landing AS (SELECT snapshot_date, min(landed_at) AS applied_at FROM unit_snapshots
+            WHERE snapshot_date IS NOT NULL GROUP BY snapshot_date),
+hashed AS (SELECT s.*, l.applied_at, sha256(concat_ws('||', unit_name, region, cost_center)) AS content_hash
+           FROM s JOIN landing AS l USING (snapshot_date)),
+marked AS (SELECT *, row_number() OVER w AS pos, lag(content_hash) OVER w AS prev_hash
+           FROM hashed WINDOW w AS (PARTITION BY unit_code ORDER BY applied_at, snapshot_date)),
+points AS (SELECT unit_code, unit_name, region, cost_center, snapshot_date AS valid_from, applied_at
+           FROM marked WHERE pos = 1 OR prev_hash IS DISTINCT FROM content_hash),
+closed AS (SELECT *, lead(valid_from) OVER (PARTITION BY unit_code ORDER BY applied_at, valid_from) AS next_from
+           FROM points)
+SELECT CAST(row_number() OVER (ORDER BY valid_from, unit_code) AS BIGINT) AS sk_unit, unit_code, unit_name,
+       region, cost_center, valid_from, CAST(next_from - 1 AS DATE) AS valid_to, next_from IS NULL AS is_current
+FROM closed
+"""
+
+FACT_MULTIPLICITY_CHECK_SQL = f"""
+WITH t AS ({SILVER_TRIPS_SQL}), h AS ({LANDING_ORDER_HISTORY_SQL})
+SELECT t.trip_uuid, t.unit_code, t.event_date, count(*) AS matches
+FROM t JOIN h ON t.unit_code = h.unit_code AND t.event_date >= h.valid_from
+ AND t.event_date <= coalesce(h.valid_to, DATE '9999-12-31')
+GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
 
 def versions_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of history versions of each unit."""

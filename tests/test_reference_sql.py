@@ -44,6 +44,11 @@ CASES = {
     "vanished_units": (dimension.vanished_units, dimension.VANISHED_UNITS_SQL),
     "snapshot_diffs": (dimension.snapshot_diffs, dimension.SNAPSHOT_DIFFS_SQL),
     "snapshot_changes": (dimension.snapshot_changes, dimension.SNAPSHOT_CHANGES_SQL),
+    "expire_changed_versions": (dimension.expire_changed_versions, dimension.EXPIRE_CHANGED_VERSIONS_SQL),
+    "open_new_versions": (dimension.open_new_versions, dimension.OPEN_NEW_VERSIONS_SQL),
+    "assign_unit_keys": (dimension.assign_unit_keys, dimension.ASSIGN_UNIT_KEYS_SQL),
+    "landing_order_history": (dimension.landing_order_history, dimension.LANDING_ORDER_HISTORY_SQL),
+    "fact_multiplicity_check": (dimension.fact_multiplicity_check, dimension.FACT_MULTIPLICITY_CHECK_SQL),
     "employee_transfers": (employees.employee_transfers, employees.EMPLOYEE_TRANSFERS_SQL),
     "fact_trips_two_dims": (employees.fact_trips_two_dims, employees.FACT_TRIPS_TWO_DIMS_SQL),
     "employee_unit_mismatches": (employees.employee_unit_mismatches, employees.EMPLOYEE_UNIT_MISMATCHES_SQL),
