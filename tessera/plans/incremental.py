@@ -29,6 +29,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -160,8 +161,13 @@ class SnapshotHistory:
         if changes is not None:
             points = points.join(changes.select(*self.keys, "valid_from"), [*self.keys, "valid_from"], "left_anti")
             start_after = changes.agg(F.max(self.sk_col)).first()[0] or 0
-        keyed = assign_surrogate_keys(points, "valid_from", self.keys, self.sk_col, start_after=start_after)
-        append_table(keyed.select(*self._points_schema().fieldNames()), self.changes_path)
+        # Numbering counts the new points once and the append writes them: compute them once.
+        points = points.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            keyed = assign_surrogate_keys(points, "valid_from", self.keys, self.sk_col, start_after=start_after)
+            append_table(keyed.select(*self._points_schema().fieldNames()), self.changes_path)
+        finally:
+            points.unpersist()
         self.rebuild_dimension()
         self.record(pending)
         return pending
