@@ -26,7 +26,9 @@ def rows_of(df):
 
 @pytest.fixture()
 def silver(spark, data_dir):
-    return silver_unit_frame(spark, data_dir).cache()
+    frame = silver_unit_frame(spark, data_dir).cache()
+    yield frame
+    frame.unpersist()
 
 
 def fresh(spark, scratch_dir):

@@ -355,6 +355,7 @@ def test_small_operators_on_snapshots(spark):
 def test_one_unit_filter_reaches_the_scan(spark, data_dir):
     from tessera.plans.dimension import unit_cost_center_timeline
 
+    spark.catalog.clearCache()
     lines = unit_cost_center_timeline(spark, data_dir)._jdf.queryExecution().executedPlan().toString().split("\n")
     scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "unit_snapshots" in line)
     # The filter sits directly on the scan, below the dedup and history windows that partition by unit.
@@ -365,6 +366,7 @@ def test_one_unit_filter_reaches_the_scan(spark, data_dir):
 def test_fact_plan_reads_only_needed_columns_and_broadcasts_versions(spark, data_dir):
     from tessera.plans.spend import cost_center_daily_spend
 
+    spark.catalog.clearCache()
     plan = cost_center_daily_spend(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "NestedLoopJoin" not in plan
     unit_scan = [line for line in plan.split("\n") if "unit_snapshots.parquet" in line][0]
