@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import content_hash
-from tessera.operators.aggregates import snapshot_dates
+from tessera.operators.aggregates import has_changes, snapshot_dates
 from tessera.operators.history import assign_surrogate_keys, close_versions, mark_changes
 from tessera.sources.tables import Workspace, append_table, overwrite_table, table_exists
 
@@ -164,11 +164,14 @@ class SnapshotHistory:
         # Numbering counts the new points once and the append writes them: compute them once.
         points = points.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            keyed = assign_surrogate_keys(points, "valid_from", self.keys, self.sk_col, start_after=start_after)
-            append_table(keyed.select(*self._points_schema().fieldNames()), self.changes_path)
+            changed = has_changes(points)
+            if changed:
+                keyed = assign_surrogate_keys(points, "valid_from", self.keys, self.sk_col, start_after=start_after)
+                append_table(keyed.select(*self._points_schema().fieldNames()), self.changes_path)
         finally:
             points.unpersist()
-        self.rebuild_dimension()
+        if changed or not table_exists(self.spark, self.dim_path):
+            self.rebuild_dimension()
         self.record(pending)
         return pending
 
