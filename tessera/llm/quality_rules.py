@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import text_arrays as ta
+from tessera.llm.repeated_keys import row_key
 from tessera.sources.landing import read_table
 from tessera.sources.tables import Workspace
 
@@ -90,15 +91,15 @@ def _statistics_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """Counts per document, next to its ``doc_id``, ``lang`` and ``source``.
+    """Counts per document, next to its ``row_key``, ``doc_id``, ``lang`` and ``source``.
 
     ``n_words``: runs of anything but white space. ``word_chars``: their code
     points. ``n_symbols``: characters of ``#*$%&|<>``. ``n_dup_lines``: lines
     holding a word that equal an earlier line. ``n_repeat_words``: words in
     five-word windows that occur twice or more. A NULL text counts as empty.
     """
-    schema = "doc_id bigint, lang string, source string, " + ", ".join(f"{s} bigint" for s in STATISTICS)
-    narrow = docs.select("doc_id", "lang", "source", "text")
+    schema = "row_key bigint, doc_id bigint, lang string, source string, " + ", ".join(f"{s} bigint" for s in STATISTICS)
+    narrow = docs.select(row_key(), "doc_id", "lang", "source", "text")
     return narrow.mapInArrow(_statistics_batches, schema)
 
 

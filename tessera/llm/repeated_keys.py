@@ -12,7 +12,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKET_BYTES = 32 << 20
@@ -20,9 +20,19 @@ PACKED = "bucket int, row_keys binary, hashes binary, rows binary, places binary
 MARKS = "row_key bigint, places binary"
 
 
+def row_key() -> Column:
+    """A hash of id and text that names a row. Identical rows share a key and all results."""
+    return F.xxhash64("doc_id", "text").alias("row_key")
+
+
 def with_row_keys(docs: DataFrame) -> DataFrame:
-    """``row_key`` (a hash of id and text), ``doc_id`` and ``text``. Identical rows share a key and all results."""
-    return docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text")
+    return docs.select(row_key(), "doc_id", "text")
+
+
+def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose key is in the column ``row_key`` of ``kept``."""
+    keyed = docs.withColumn("_kept_key", row_key())
+    return keyed.join(kept.select("row_key"), F.col("_kept_key") == F.col("row_key"), "left_semi").drop("_kept_key")
 
 
 def bucket_count(docs: DataFrame) -> int:

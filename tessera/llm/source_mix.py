@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.repeated_keys import row_key
 from tessera.sources.landing import read_table
 from tessera.sources.tables import Workspace
 
@@ -99,7 +100,7 @@ def mix_sources(docs: DataFrame, workspace: Workspace, seed: int = 17) -> DataFr
     docs.select(
         "doc_id",
         "source",
-        F.xxhash64("doc_id", "text").alias("row_key"),
+        row_key(),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
     ).write.parquet(path)
     sizes = spark.read.parquet(path)
