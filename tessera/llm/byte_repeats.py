@@ -264,7 +264,7 @@ def _repeats_among_segments(table: pa.Table) -> pa.Table:
     begin = 0
     groups = inverse[chosen]
     while begin < len(chosen):
-        end = min(begin + 200_000, len(chosen))
+        end = min(begin + 50_000, len(chosen))
         end = int(np.searchsorted(groups, groups[end - 1], side="right"))
         part = chosen[begin:end]
         begin = end

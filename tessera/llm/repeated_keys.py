@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 8 << 20
 PACKED = "bucket int, row_keys binary, hashes binary, rows binary, places binary, shared binary"
 MARKS = "row_key bigint, places binary"
 
@@ -36,7 +36,7 @@ def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def bucket_count(docs: DataFrame) -> int:
-    """One bucket for every 32 MB of text."""
+    """One bucket for every 8 MB of text."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0]
     return max(1, math.ceil((size or 0) / BUCKET_BYTES))
 
