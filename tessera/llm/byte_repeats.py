@@ -68,7 +68,8 @@ def cut_segments(block: ta.TextBlock) -> np.ndarray:
     last = np.append(change, len(starts)) - 1
     entries = np.zeros(len(first), dtype=ENTRY)
     ends = starts[last] + REPEAT
-    entries["seed"] = seeds[chosen[first]]
+    # Least hashes are all small; mixed again, they spread over the buckets.
+    entries["seed"] = ta.mix(seeds[chosen[first]])
     entries["content"] = block.byte_hasher.slices(starts[first], ends)
     entries["row"] = rows[first]
     entries["start"] = starts[first] - block.bounds[rows[first]]

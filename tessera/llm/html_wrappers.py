@@ -49,17 +49,17 @@ ASIDE_LABELS = frozenset(
 )
 
 
-def read_texts(page: str) -> Iterator[tuple[tuple[str, ...], str, bool, int]]:
-    """The text pieces of a page: path of open block elements, text, whether in a link, and block number.
+def read_texts(page: str) -> Iterator[tuple[tuple[str, ...], str, bool, int, int]]:
+    """The text pieces of a page: path of open block elements, text, whether in a link, number of block and element.
 
     A path element is the tag, followed by its labels (class, id, role) if they hint at its role.
     """
-    stack: list[tuple[str, str]] = []
+    stack: list[tuple[str, str, int]] = []
     path: tuple[str, ...] = ()
-    links = block = place = 0
+    links = block = place = element = 0
     for token in TOKEN.finditer(page):
         if token.start() > place:
-            yield path, page[place : token.start()], links > 0, block
+            yield path, page[place : token.start()], links > 0, block, element
         place = token.end()
         name = (token.group(3) or "").lower()
         if not name:
@@ -68,7 +68,7 @@ def read_texts(page: str) -> Iterator[tuple[tuple[str, ...], str, bool, int]]:
             if name == "a":
                 links = 0 if token.group(2) else 1
             elif name == "br":
-                yield path, " ", links > 0, block
+                yield path, " ", links > 0, block, element
             continue
         block += 1
         links = 0
@@ -84,10 +84,11 @@ def read_texts(page: str) -> Iterator[tuple[tuple[str, ...], str, bool, int]]:
                 last = len(names) - 1 - names[::-1].index(name)
                 if not any(n in ("ul", "ol", "table", "dl", "div", "blockquote") for n in names[last + 1 :]):
                     del stack[last:]
-            stack.append((name, _element_key(name, token.group(4))))
+            stack.append((name, _element_key(name, token.group(4)), block))
         path = tuple(entry[1] for entry in stack)
+        element = stack[-1][2] if stack else 0
     if place < len(page):
-        yield path, page[place:], links > 0, block
+        yield path, page[place:], links > 0, block, element
 
 
 def _element_key(name: str, attributes: str) -> str:
@@ -115,13 +116,15 @@ class Wrapper:
         """The token stream of one page, its repeats folded."""
         root = cls("")
         places: dict[tuple[str, ...], int] = {}
-        for path, text, linked, _ in read_texts(page):
+        elements: dict[tuple[str, ...], int] = {}
+        for path, text, linked, _, element in read_texts(page):
             text = " ".join(text.split())
             if not text:
                 continue
             node = root
             for depth, key in enumerate(path):
                 node = node._enter(key, places, path[:depth])
+            node.repeated |= elements.setdefault(path, element) != element
             node._add_text(text, len(text), len(text) if linked else 0)
         return root
 
@@ -246,7 +249,7 @@ def extract_text(page: str, slots: frozenset[tuple[str, ...]]) -> str:
     blocks: list[str] = []
     parts: list[str] = []
     current = None
-    for path, text, _, block in read_texts(page):
+    for path, text, _, block, _ in read_texts(page):
         if block != current:
             blocks.append("".join(parts))
             parts, current = [], block
