@@ -200,15 +200,17 @@ class SnapshotHistory:
     def reset(self) -> None:
         """Forgets this source's ledger rows and empties the history; other sources keep theirs.
 
-        The kept ledger rows are checkpointed to the shared folder first,
+        The history is emptied before the ledger: a job stopped in between finds
+        ledger dates without a history, which :meth:`run` takes as a call to
+        rebuild. The kept ledger rows are checkpointed to the shared folder,
         because a table cannot be overwritten from a plan that reads it.
         """
+        overwrite_table(self.spark.createDataFrame([], self._points_schema()), self.changes_path)
+        self.rebuild_dimension()
         ledger = self.ledger()
         if ledger is not None:
             kept = ledger.filter(F.col("source_table") != self.source).checkpoint(eager=True)
             overwrite_table(kept, self.ledger_path)
-        overwrite_table(self.spark.createDataFrame([], self._points_schema()), self.changes_path)
-        self.rebuild_dimension()
 
     def reset_and_rebuild(self, silver: DataFrame) -> list:
         """Recovery after an out-of-order snapshot: reset, then apply every clean snapshot oldest first."""
@@ -216,11 +218,11 @@ class SnapshotHistory:
         return self.apply_pending(silver)
 
     def run(self, silver: DataFrame, recover: bool = True) -> list:
-        """One scheduled run: apply pending dates; on an out-of-order snapshot, recover if allowed."""
+        """One scheduled run: apply pending dates; recover, if allowed, from an out-of-order snapshot or a stopped reset."""
         try:
             return self.apply_pending(silver)
-        except OutOfOrderSnapshotError:
+        except (OutOfOrderSnapshotError, EmptyHistoryError) as error:
             if not recover:
                 raise
-            log.warning("%s: out-of-order snapshot, rebuilding the history", self.source)
+            log.warning("%s: rebuilding the history (%s)", self.source, error)
             return self.reset_and_rebuild(silver)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.plans.trips import build_fact
-from tessera.sources.tables import overwrite_partitions
+from tessera.sources.tables import overwrite_partitions, overwrite_table
 
 
 def touched_dates(before: DataFrame, after: DataFrame, key: str = "trip_uuid", date_col: str = "event_date") -> DataFrame:
@@ -29,8 +29,12 @@ def refresh_fact(before: DataFrame, after: DataFrame, history: DataFrame, fact_p
 
     Only touched dates are rebuilt: the clean trips are semi-joined with the
     (small) list of touched dates before the point-in-time join, and the
-    write replaces just those partitions.
+    write replaces just those partitions. A date that lost its last trip has
+    no rows to replace its partition with; the whole fact is then rewritten.
     """
     dates = touched_dates(before.select(*after.columns), after)
+    if not dates.join(after, "event_date", "left_anti").isEmpty():
+        overwrite_table(build_fact(after, history), fact_path, partition_by=["event_date"])
+        return
     rebuilt = build_fact(after.join(dates, "event_date", "left_semi"), history)
     overwrite_partitions(rebuilt, fact_path, partition_by=["event_date"])

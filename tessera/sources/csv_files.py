@@ -34,7 +34,8 @@ CSV_OPTIONS = {
     "mode": "PERMISSIVE",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
+    # No value holds a line break, so a large file can be split between tasks.
+    "multiLine": "false",
     "quote": '"',
     "escape": '"',
     "encoding": "UTF-8",

@@ -138,6 +138,7 @@ def declare_tables(spark: SparkSession, workspace: Workspace, prefix: str = "")
 
     Returns the qualified names registered. Tables not yet written are
     skipped; writers test for a committed table with :func:`table_exists`.
+    Partitions written since the last call become visible.
     """
     registered = []
     for layer, names in LAYERS.items():
@@ -147,6 +148,8 @@ def declare_tables(spark: SparkSession, workspace: Workspace, prefix: str = "")
             path = workspace.path(layer, name)
             if table_exists(spark, path):
                 spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} USING parquet LOCATION '{path}'")
+                if any(column.isPartition for column in spark.catalog.listColumns(f"{database}.{name}")):
+                    spark.sql(f"ALTER TABLE {database}.{name} RECOVER PARTITIONS")
                 spark.sql(f"REFRESH TABLE {database}.{name}")
                 registered.append(f"{database}.{name}")
     return registered

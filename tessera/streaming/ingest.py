@@ -8,6 +8,8 @@ resumes from the checkpoint, so every file is loaded exactly once.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -109,9 +111,12 @@ class AppendUnseenPairs:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         w = Window.partitionBy(*self.keys)
-        earliest = batch.withColumn("__first", F.min(FILE_MODIFIED).over(w)).filter(
+        keyed = batch.dropna(subset=self.keys)
+        earliest = keyed.withColumn("__first", F.min(FILE_MODIFIED).over(w)).filter(
             F.col(FILE_MODIFIED) == F.col("__first")
         ).drop("__first")
+        complete = reduce(and_, [F.col(key).isNotNull() for key in self.keys])
+        earliest = earliest.unionByName(batch.filter(~complete))
         existing = self.spark.read.parquet(self.bronze_path) if table_exists(self.spark, self.bronze_path) else None
         unseen_rows(earliest, existing, self.keys).write.mode("append").parquet(self.bronze_path)
 

@@ -107,7 +107,7 @@ def test_forecast_beats_a_flat_daily_mean_on_held_out_weeks(spark):
     train = silver.filter(F.col("event_date") <= F.lit(cutoff))
     forecast = estimates.forecast_daily_trips(train, last_day=cutoff).toPandas()
     assert len(forecast) == forecast.unit_code.nunique() * 28
-    window_start = cutoff - dt.timedelta(days=7 * estimates.FORECAST_HISTORY_WEEKS - 1)
+    window_start = cutoff - dt.timedelta(days=7 * 8 - 1)
     flat = (
         train.filter(F.col("event_date") >= F.lit(window_start))
         .groupBy("unit_code")
