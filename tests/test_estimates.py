@@ -111,7 +111,7 @@ def test_forecast_beats_a_flat_daily_mean_on_held_out_weeks(spark):
     flat = (
         train.filter(F.col("event_date") >= F.lit(window_start))
         .groupBy("unit_code")
-        .agg((F.count(F.lit(1)) / (7.0 * estimates.FORECAST_HISTORY_WEEKS)).alias("flat"))
+        .agg((F.count(F.lit(1)) / (7.0 * 8)).alias("flat"))
         .toPandas()
     )
     actual = (
