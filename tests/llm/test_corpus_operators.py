@@ -152,6 +152,18 @@ def test_similar_documents_match_all_pairs(spark, docs, rows, empty, paired, pil
         assert ngram_join.similar_documents(empty, Workspace(spark)).count() == 0
 
 
+def test_similar_pair_among_texts_with_one_template(spark):
+    # Invented texts: 80 of 100 shingles are the same everywhere, and texts 20 and 41 share 7 more.
+    template = [f"t{i}" for i in range(84)]
+    texts = [template + [f"own{20 if i == 41 and k < 7 else i}x{k}" for k in range(20)] for i in range(60)]
+    sets = [{tuple(words[i : i + 5]) for i in range(100)} for words in texts]
+    similar = [(i, j) for j in range(60) for i in range(j) if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])]
+    assert similar == [(20, 41)]
+    frame = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id bigint, text string")
+    got = {r.doc_id: r.component_id for r in ngram_join.similar_documents(frame, Workspace(spark)).collect()}
+    assert got == {i: i for i in range(60)} | {41: 20}
+
+
 def test_benchmark_passages(spark, docs, rows, empty):
     long_text = rows[6][1].split()
     items = [
