@@ -78,13 +78,19 @@ def cut_segments(block: ta.TextBlock) -> np.ndarray:
 
 
 def _split_first(entries: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of equal segments, the earliest one, and all others; both sorted by seed and content."""
+    """Of equal segments, the earliest one, and all others; both sorted by seed and content.
+
+    The same place in another row with this id and text is the same segment, not a later one.
+    """
     owners = docs[entries["row"]]
     order = np.lexsort((entries["start"], owners["row_key"], owners["doc_id"], entries["content"], entries["seed"]))
     entries = entries[order]
     first = np.ones(len(entries), dtype=bool)
     first[1:] = (entries["content"][1:] != entries["content"][:-1]) | (entries["seed"][1:] != entries["seed"][:-1])
-    return entries[first], entries[~first]
+    keys = owners["row_key"][order]
+    earliest = np.flatnonzero(first)[np.cumsum(first) - 1]
+    later = (keys != keys[earliest]) | (entries["start"] != entries["start"][earliest])
+    return entries[first], entries[later]
 
 
 def _bucket_of(seeds: np.ndarray, buckets: int) -> np.ndarray:
@@ -175,10 +181,13 @@ def _compare_segments(table: pa.Table) -> pa.Table:
 
 def _segment_texts(buckets: int):
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
         for batch in batches:
             for doc_id, key, text, parts in zip(*(batch.column(n) for n in ("doc_id", "row_key", "text", "records"))):
-                if not parts.is_valid:
+                # The join sorts by key, so most rows equal in id and text follow each other.
+                if not parts.is_valid or key == last:
                     continue
+                last = key
                 data = text.as_py().encode()
                 wanted = np.frombuffer(b"".join(parts.as_py()), dtype=OPEN)
                 numbers = _bucket_of(wanted["seed"], buckets)
@@ -243,7 +252,17 @@ def maximal_repeats(common: np.ndarray, before: np.ndarray, least: int = REPEAT)
             stack.append([length, first, front])
 
 
+def _distinct_places(table: pa.Table) -> pa.Table:
+    """One row per place; rows equal in id and text all send their segments."""
+    keys, starts = table.column("row_key").to_numpy(), table.column("start").to_numpy()
+    order = np.lexsort((starts, keys))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (np.diff(keys[order]) != 0) | (np.diff(starts[order]) != 0)
+    return table if new.all() else table.take(order[new])
+
+
 def _repeats_among_segments(table: pa.Table) -> pa.Table:
+    table = _distinct_places(table)
     segments = table.column("segment").to_pylist()
     text = np.frombuffer(b"".join(segments), dtype=np.uint8)
     sizes = np.array([len(s) for s in segments], dtype=np.int64)

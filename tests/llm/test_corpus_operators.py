@@ -110,6 +110,16 @@ def test_repeated_bytes_keep_their_first_place(spark, docs, rows, empty):
     assert byte_repeats.remove_earlier_bytes(empty, Workspace(spark)).count() == 0
 
 
+def test_repeated_rows_keep_their_bytes(spark):
+    # Invented texts: each row comes three times, and the second text holds part of the first.
+    rng = random.Random(8)
+    first, own = ("".join(rng.choice("abcdefgh ") for _ in range(600)) for _ in range(2))
+    rows = [(1, first), (2, own[:300] + first[150:450] + own[300:])] * 3
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    got = byte_repeats.remove_earlier_bytes(frame, Workspace(spark)).collect()
+    assert sorted((r.doc_id, bytes(r.kept).decode()) for r in got) == [(1, first)] * 3 + [(2, own)] * 3
+
+
 def test_maximal_repeats_list_all_occurrences():
     rng = random.Random(2)
     for _ in range(100):
