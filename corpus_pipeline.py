@@ -24,9 +24,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document, the one with the smallest id, of every group of near-duplicates."""
+    """Keeps one document, the one with the smallest id, of every group of near-duplicates.
+
+    Of rows equal in id and text, one stays.
+    """
     groups = ngram_join.similar_documents(docs, Workspace(spark))
-    return keep_rows(docs, groups.filter("doc_id <=> component_id"))
+    kept = keep_rows(docs, groups.filter("row_key = first_key"))
+    return kept.withColumn("_key", row_key()).dropDuplicates(["_key"]).drop("_key")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tessera.llm import (
     byte_repeats,
     decontaminate,
@@ -174,6 +175,15 @@ def test_similar_pair_among_texts_with_one_template(spark):
     assert got == {i: i for i in range(60)} | {41: 20}
 
 
+def test_one_document_stays_of_each_group(spark):
+    # Invented texts: repeated rows, two texts under one id, and a group without any id.
+    a, b, c = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(1, a), (1, a), (1, a + " end"), (2, a), (1, b), (3, b), (None, c), (None, c + " end"), (None, c)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, frame, "").collect()
+    assert sorted((str(r.doc_id), r.text[0]) for r in kept) == [("1", "a"), ("1", "b"), ("None", "c")]
+
+
 def test_benchmark_passages(spark, docs, rows, empty):
     long_text = rows[6][1].split()
     items = [
