@@ -190,11 +190,11 @@ class Wrapper:
         node.inner = [cls.from_list(child) for child in inner]
         return node
 
-    def article_slots(self) -> list[tuple[str, ...]]:
-        """Paths of the slots that hold the article.
+    def article_slots(self) -> list[tuple[tuple[str, ...], bool]]:
+        """Paths of the slots that can hold the article, and whether each is inside a marked article.
 
-        Menus, notices, forms and the like are out by their tags and labels. If the host marks
-        its articles, only slots inside those count; otherwise slots that are mostly links are out.
+        Menus, notices, forms and the like are out by their tags and labels, and so are unmarked
+        slots that are mostly links.
         """
         slots: list[tuple[tuple[str, ...], bool, Wrapper]] = []
 
@@ -210,9 +210,7 @@ class Wrapper:
                 walk(child, (*path, child.key), marked)
 
         walk(self, (), False)
-        if any(marked for _, marked, _ in slots):
-            return [path for path, marked, _ in slots if marked]
-        return [path for path, _, node in slots if 2 * node.link_chars <= node.chars]
+        return [(path, marked) for path, marked, node in slots if marked or 2 * node.link_chars <= node.chars]
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -244,16 +242,22 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     return pages.select("host", "html").mapInArrow(align_batch, schema).groupBy("host").applyInArrow(align_host, schema)
 
 
-def extract_text(page: str, slots: frozenset[tuple[str, ...]]) -> str:
-    """The text in the given slots: one line per block, white space folded, character references decoded."""
+def extract_text(page: str, slots: dict[tuple[str, ...], bool]) -> str:
+    """The text in the given slots: one line per block, white space folded, character references decoded.
+
+    Pages of one host can have different layouts: a page with text in marked slots keeps only that,
+    any other page keeps the text of its unmarked slots.
+    """
+    pieces = [(slots[path], text, block) for path, text, _, block, _ in read_texts(page) if path in slots]
+    wanted = any(marked and not text.isspace() for marked, text, _ in pieces)
     blocks: list[str] = []
     parts: list[str] = []
     current = None
-    for path, text, _, block, _ in read_texts(page):
+    for marked, text, block in pieces:
         if block != current:
             blocks.append("".join(parts))
             parts, current = [], block
-        if path in slots:
+        if marked == wanted:
             parts.append(text)
     blocks.append("".join(parts))
     lines = (" ".join(html.unescape(block).split()) for block in blocks)
@@ -282,14 +286,14 @@ def extract_articles(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(values, pa.string())], names=["slot_host", "slots"])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parsed: dict[str, frozenset[tuple[str, ...]]] = {}
+        parsed: dict[str, dict[tuple[str, ...], bool]] = {}
         for batch in batches:
             texts = []
             for page, slots in zip(batch.column("html").to_pylist(), batch.column("slots").to_pylist()):
                 if slots not in parsed:
                     if len(parsed) > 1000:
                         parsed.clear()
-                    parsed[slots] = frozenset(tuple(path) for path in json.loads(slots or "[]"))
+                    parsed[slots] = {tuple(path): marked for path, marked in json.loads(slots or "[]")}
                 texts.append(extract_text(page or "", parsed[slots]))
             columns = [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, names=["page_id", "url", "text"])

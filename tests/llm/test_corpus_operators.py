@@ -336,6 +336,15 @@ def test_articles_without_page_furniture(spark):
     assert html_wrappers.extract_articles(pages.filter("false")).count() == 0
 
 
+def test_articles_of_a_host_with_two_layouts(spark):
+    # Invented pages: only the first layout marks its articles.
+    layouts = ("<nav>Menu</nav><p>Aside</p><article><p>Marked {0}</p></article>", "<nav>Menu</nav><div><p>Plain {0}</p></div>")
+    rows = [(i, "https://a.example.org/", layouts[i % 2].format(i)) for i in range(6)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    got = {r.page_id: r.text for r in html_wrappers.extract_articles(pages).collect()}
+    assert got == {i: f"{('Marked', 'Plain')[i % 2]} {i}" for i in range(6)}
+
+
 def test_wrapper_generalises_two_pages():
     wrapper = html_wrappers.Wrapper.of_page("<div><h1>A</h1><p>x</p><p>y</p></div>")
     wrapper.align(html_wrappers.Wrapper.of_page("<div><h1>A</h1><h2>s</h2><p>z</p></div>"))
