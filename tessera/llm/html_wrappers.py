@@ -41,6 +41,7 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 # Elements that a new one of the same kind closes, since their end tags may be left out.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 ARTICLE = frozenset(["article", "main"])
+PLAIN, MARKED, FRAMED = "plain", "marked", "framed"
 ASIDE_TAGS = frozenset("head nav header footer aside form button select textarea dialog menu".split())
 ASIDE_LABELS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies "
@@ -190,27 +191,39 @@ class Wrapper:
         node.inner = [cls.from_list(child) for child in inner]
         return node
 
-    def article_slots(self) -> list[tuple[tuple[str, ...], bool]]:
-        """Paths of the slots that can hold the article, and whether each is inside a marked article.
+    def weight(self) -> int:
+        """Length of all text in this element that is not in links."""
+        return self.chars - self.link_chars + sum(child.weight() for child in self.inner)
 
-        Menus, notices, forms and the like are out by their tags and labels, and so are unmarked
-        slots that are mostly links.
+    def article_slots(self) -> list[tuple[tuple[str, ...], str]]:
+        """Paths of the slots that can hold the article, each with its kind.
+
+        PLAIN slots are outside marked articles, MARKED ones inside. FRAMED slots are in a marked
+        article that lies in an element with the label or tag of a notice, form or the like: a frame
+        around the article, or an aside with articles of its own. Other slots of such elements are
+        out, unless the element holds most of the host's text. Menus and unmarked slots that are
+        mostly links are out too.
         """
-        slots: list[tuple[tuple[str, ...], bool, Wrapper]] = []
+        slots: list[tuple[tuple[str, ...], str, Wrapper]] = []
+        total = self.weight()
 
-        def walk(node: Wrapper, path: tuple[str, ...], marked: bool) -> None:
+        def walk(node: Wrapper, path: tuple[str, ...], marked: bool, framed: bool) -> None:
             tag, *labels = node.key.split(".")
             heading = tag == "header" and marked and not labels
-            if labels and tag not in ARTICLE and tag not in ("html", "body") or tag in ASIDE_TAGS and not heading:
+            if tag in ASIDE_TAGS and tag != "form" and not heading:
                 return
+            if (labels and tag not in ARTICLE and tag not in ("html", "body") or tag == "form") and 2 * node.weight() <= total:
+                if framed and any(key.split(".")[0] == "article" for key in path):
+                    return
+                marked, framed = False, True
             marked = marked or tag in ARTICLE
-            if node.chars:
-                slots.append((path, marked, node))
+            if node.chars and (marked or not framed):
+                slots.append((path, FRAMED if framed else MARKED if marked else PLAIN, node))
             for child in node.inner:
-                walk(child, (*path, child.key), marked)
+                walk(child, (*path, child.key), marked, framed)
 
-        walk(self, (), False)
-        return [(path, marked) for path, marked, node in slots if marked or 2 * node.link_chars <= node.chars]
+        walk(self, (), False, False)
+        return [(path, kind) for path, kind, node in slots if kind != PLAIN or 2 * node.link_chars <= node.chars]
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -242,22 +255,27 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     return pages.select("host", "html").mapInArrow(align_batch, schema).groupBy("host").applyInArrow(align_host, schema)
 
 
-def extract_text(page: str, slots: dict[tuple[str, ...], bool]) -> str:
+def extract_text(page: str, slots: dict[tuple[str, ...], str]) -> str:
     """The text in the given slots: one line per block, white space folded, character references decoded.
 
     Pages of one host can have different layouts: a page with text in marked slots keeps only that,
-    any other page keeps the text of its unmarked slots.
+    any other page keeps the text of its plain slots. Framed text counts where it is longer than that.
     """
     pieces = [(slots[path], text, block) for path, text, _, block, _ in read_texts(page) if path in slots]
-    wanted = any(marked and not text.isspace() for marked, text, _ in pieces)
+    sizes = dict.fromkeys((PLAIN, MARKED, FRAMED), 0)
+    for kind, text, _ in pieces:
+        sizes[kind] += len(text.strip())
+    wanted = {MARKED if sizes[MARKED] else PLAIN}
+    if sizes[FRAMED] > sum(sizes[kind] for kind in wanted):
+        wanted = {MARKED, FRAMED}
     blocks: list[str] = []
     parts: list[str] = []
     current = None
-    for marked, text, block in pieces:
+    for kind, text, block in pieces:
         if block != current:
             blocks.append("".join(parts))
             parts, current = [], block
-        if marked == wanted:
+        if kind in wanted:
             parts.append(text)
     blocks.append("".join(parts))
     lines = (" ".join(html.unescape(block).split()) for block in blocks)
@@ -286,14 +304,14 @@ def extract_articles(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(values, pa.string())], names=["slot_host", "slots"])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parsed: dict[str, dict[tuple[str, ...], bool]] = {}
+        parsed: dict[str, dict[tuple[str, ...], str]] = {}
         for batch in batches:
             texts = []
             for page, slots in zip(batch.column("html").to_pylist(), batch.column("slots").to_pylist()):
                 if slots not in parsed:
                     if len(parsed) > 1000:
                         parsed.clear()
-                    parsed[slots] = {tuple(path): marked for path, marked in json.loads(slots or "[]")}
+                    parsed[slots] = {tuple(path): kind for path, kind in json.loads(slots or "[]")}
                 texts.append(extract_text(page or "", parsed[slots]))
             columns = [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, names=["page_id", "url", "text"])

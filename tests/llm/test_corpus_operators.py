@@ -345,6 +345,17 @@ def test_articles_of_a_host_with_two_layouts(spark):
     assert got == {i: f"{('Marked', 'Plain')[i % 2]} {i}" for i in range(6)}
 
 
+def test_articles_inside_labelled_layouts(spark):
+    # Invented pages: labels of the layout say "sidebar" and "header"; a form encloses the last one.
+    article = "<article><p>A long enough article {0}</p><div class=comments><article>Me too</article></div></article>"
+    around = ("<div class='layout has-sidebar'>{}<div class=sidebar>More</div></div>", "<div class=header-fixed>{}</div>", "{}")
+    rows = [(i, "https://a.example.org/", around[i % 3].replace("{}", article.format(i))) for i in range(9)]
+    rows += [(9, "https://b.example.org/", "<form><div>Whole page 9</div><div class=ad>Buy</div></form>")]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    got = {r.page_id: r.text for r in html_wrappers.extract_articles(pages).collect()}
+    assert got == {i: f"A long enough article {i}" for i in range(9)} | {9: "Whole page 9"}
+
+
 def test_wrapper_generalises_two_pages():
     wrapper = html_wrappers.Wrapper.of_page("<div><h1>A</h1><p>x</p><p>y</p></div>")
     wrapper.align(html_wrappers.Wrapper.of_page("<div><h1>A</h1><h2>s</h2><p>z</p></div>"))
