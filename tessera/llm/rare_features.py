@@ -18,7 +18,6 @@ import base64
 from collections.abc import Iterator, Mapping
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +40,10 @@ POOR = 300
 # Shared bits count from this far between chance and full agreement.
 CHANCE_MARGIN = 0.1
 
+# Texts are worked on in small portions: the arrays beside them take some 80 times their size.
+PORTION_ROWS = 500
+PORTION_BYTES = 1 << 19
+
 _FILTER_BYTES = FILTER_BITS // 8
 _CHUNK = 1 << 16
 _SCALE = 1 << 20
@@ -86,7 +89,7 @@ def _windows_of_rows(block: ta.TextBlock) -> np.ndarray:
 def _count_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(LEVELS + 1, dtype=np.int64)
     for batch in batches:
-        for block in ta.text_blocks(batch.column(0)):
+        for block in ta.text_blocks(batch.column(0), PORTION_BYTES):
             levels = window_levels(block.data)
             counts += np.bincount(levels[_windows_of_rows(block)], minlength=LEVELS + 1)
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(LEVELS + 1)), pa.array(counts)], names=["level", "windows"])
@@ -150,6 +153,16 @@ def digest_rows(block: ta.TextBlock, ranks: np.ndarray) -> list[str]:
     return [base64.b64encode(table[bounds[row] : bounds[row + 1]]).decode() for row in range(len(block))]
 
 
+def _digest_columns(columns: list[pa.Array], ranks: np.ndarray) -> list[pa.Array]:
+    """Fingerprints of some text columns; texts that meet again, such as copies, are worked on once."""
+    pool = pa.chunked_array([column.fill_null("") for column in columns]).dictionary_encode().combine_chunks()
+    found: list[str] = []
+    for block in ta.text_blocks(pool.dictionary, PORTION_BYTES):
+        found += digest_rows(block, ranks)
+    digests = pa.array(found, pa.string()).take(pool.indices)
+    return [digests.slice(number * len(column), len(column)) for number, column in enumerate(columns)]
+
+
 def fingerprint_texts(frame: DataFrame, columns: Mapping[str, str], ranks: list[int]) -> DataFrame:
     """``frame`` with one fingerprint column for each text column of ``columns`` (text column to new name).
 
@@ -167,19 +180,10 @@ def fingerprint_texts(frame: DataFrame, columns: Mapping[str, str], ranks: list[
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # Texts that meet again in a batch, such as copies, are worked on once.
-            texts = [batch.column(name).fill_null("").dictionary_encode() for name in columns]
-            pool = pa.chunked_array([part.dictionary for part in texts]).dictionary_encode().combine_chunks()
-            found: list[str] = []
-            for block in ta.text_blocks(pool.dictionary):
-                found += digest_rows(block, table)
-            digests = pa.array(found, pa.string()).take(pool.indices)
-            out, begin = [], 0
-            for part in texts:
-                own = digests.slice(begin, len(part.dictionary))
-                out.append(own.take(part.indices))
-                begin += len(part.dictionary)
-            yield pa.RecordBatch.from_arrays([*[batch.column(name) for name in kept], *out], names=schema.names)
+            for begin in range(0, batch.num_rows, PORTION_ROWS):
+                part = batch.slice(begin, PORTION_ROWS)
+                made = _digest_columns([part.column(name) for name in columns], table)
+                yield pa.RecordBatch.from_arrays([*[part.column(name) for name in kept], *made], names=schema.names)
 
     return frame.select(*kept, *columns).mapInArrow(fingerprint, schema)
 
@@ -210,7 +214,7 @@ def likeness(left: str, right: str) -> float:
     return total / float(few[:, 0].sum(dtype=np.int64))
 
 
-@F.pandas_udf(T.DoubleType())
-def fingerprint_likeness(left: pd.Series, right: pd.Series) -> pd.Series:
+@F.arrow_udf(T.DoubleType())
+def fingerprint_likeness(left: pa.Array, right: pa.Array) -> pa.Array:
     """:func:`likeness` of two fingerprint columns; NULL counts as the fingerprint of an empty text."""
-    return pd.Series([likeness(a or "", b or "") for a, b in zip(left, right)], dtype=float)
+    return pa.array([likeness(a.as_py() or "", b.as_py() or "") for a, b in zip(left, right)], pa.float64())
