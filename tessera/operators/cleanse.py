@@ -87,14 +87,14 @@ def remaining_order(df: DataFrame, used: Iterable[str]) -> list[Column]:
 
 
 def dedup_latest(df: DataFrame, keys: Sequence[str], order_col: str, tie_break: Sequence[str] = ()) -> DataFrame:
-    """Keeps the latest-delivered row per key; ``tie_break`` (descending), then the row's values, settle ties."""
-    order = [F.col(order_col).desc(), *[F.col(c).desc() for c in tie_break]]
+    """Keeps the latest-delivered row per key; ``tie_break``, then the row's values, ascending, settle ties."""
+    order = [F.col(order_col).desc(), *[F.col(c).asc_nulls_last() for c in tie_break]]
     return keep_first(df, keys, order + remaining_order(df, [*keys, order_col, *tie_break]))
 
 
 def dedup_earliest(df: DataFrame, keys: Sequence[str], order_col: str, tie_break: Sequence[str] = ()) -> DataFrame:
     """Keeps the first-delivered row per key; ``tie_break`` (ascending), then the row's values, settle ties."""
-    order = [F.col(order_col).asc(), *[F.col(c).asc() for c in tie_break]]
+    order = [F.col(order_col).asc(), *[F.col(c).asc_nulls_last() for c in tie_break]]
     return keep_first(df, keys, order + remaining_order(df, [*keys, order_col, *tie_break]))
 
 

@@ -5,10 +5,12 @@ fixed order, each stream is awaited before the next step starts, and checks
 run last:
 
 1. declare the tables (databases and external tables over the workspace),
-2. bronze trips: checkpointed CSV file stream into the bronze table,
+2. bronze trips: checkpointed stream of CSV files, bound by header name, into
+   the bronze table; a column that a file adds is kept from then on,
 3. bronze units: checkpointed CSV file stream, appending unseen
    (unit_code, snapshot_date) pairs,
-4. silver trips: insert-only merge streamed from the bronze table,
+4. silver trips: insert-only merge streamed from the bronze table, gaining the
+   columns that bronze gains,
 5. silver units: clean snapshots rewritten from bronze,
 6. unit history: pending snapshot dates applied under the ledger; an
    out-of-order snapshot triggers a reset and rebuild,
@@ -30,15 +32,23 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.operators.aggregates import has_changes
 from tessera.operators.checks import audit_history, orphan_counts, reconcile_counts
 from tessera.plans.incremental import SnapshotHistory
 from tessera.plans.trips import FACT_COLUMNS, build_fact
 from tessera.plans.units import SILVER_UNIT_COLUMNS, clean_unit_rows
+from tessera.sources.csv_files import TRIP_TYPES
 from tessera.sources.lineage import FILE_MODIFIED
 from tessera.sources.tables import Workspace, declare_tables, overwrite_partitions, overwrite_table, table_exists
-from tessera.streaming.ingest import ingest_trip_files, ingest_unit_snapshots
+from tessera.streaming.ingest import (
+    LOAD_ID,
+    evolving_bronze_schema,
+    ingest_evolving_files,
+    ingest_unit_snapshots,
+    load_schema,
+)
 from tessera.streaming.silver import BATCH_ID, InsertOnlyMerge, run_insert_only_merge, stream_parquet
 
 log = logging.getLogger(__name__)
@@ -54,6 +64,7 @@ class RideTables:
         self.unit_landing = unit_landing
         self.bronze_trips = workspace.path("bronze", "daily_trips")
         self.bronze_units = workspace.path("bronze", "dim_unit_snapshots")
+        self.trip_columns = workspace.path("control", "trip_columns")
         self.silver_trips = workspace.path("silver", "daily_trips")
         self.silver_units = workspace.path("silver", "dim_unit")
         self.fact_path = workspace.path("gold", "fact_trips")
@@ -64,10 +75,15 @@ class RideTables:
         """Registers this deployment's committed tables under databases named after its workspace folder."""
         folder = self.ws.root.rstrip("/").rsplit("/", 1)[-1]
         prefix = "".join(ch if ch.isalnum() else "_" for ch in folder) + "_"
-        return declare_tables(self.spark, self.ws, prefix=prefix)
+        schemas = {}
+        if table_exists(self.spark, self.silver_trips):
+            schemas = {"bronze.daily_trips": self._bronze_trip_schema(), "silver.daily_trips": self._silver_trip_schema()}
+        return declare_tables(self.spark, self.ws, prefix=prefix, schemas=schemas)
 
     def load_bronze_trips(self) -> None:
-        ingest_trip_files(self.spark, self.trip_landing, self.bronze_trips, self.ws.checkpoint("bronze_trips"))
+        ingest_evolving_files(
+            self.spark, self.trip_landing, self.bronze_trips, self.ws.checkpoint("bronze_trips"), self.trip_columns, TRIP_TYPES
+        )
 
     def load_bronze_units(self) -> None:
         ingest_unit_snapshots(self.spark, self.unit_landing, self.bronze_units, self.ws.checkpoint("bronze_units"))
@@ -75,7 +91,6 @@ class RideTables:
     def merge_silver_trips(self) -> None:
         if not table_exists(self.spark, self.bronze_trips):
             return
-        schema = self.spark.read.parquet(self.bronze_trips).schema
         merge = InsertOnlyMerge(
             self.spark,
             self.silver_trips,
@@ -83,7 +98,8 @@ class RideTables:
             file_cols=("source_file", FILE_MODIFIED),
             quarantine_path=self.ws.path("silver", "quarantined_trips"),
         )
-        run_insert_only_merge(stream_parquet(self.spark, self.bronze_trips, schema), merge, self.ws.checkpoint("silver_trips"))
+        stream = stream_parquet(self.spark, self.bronze_trips, self._bronze_trip_schema()).drop(LOAD_ID)
+        run_insert_only_merge(stream, merge, self.ws.checkpoint("silver_trips"))
 
     def rewrite_silver_units(self) -> None:
         if not table_exists(self.spark, self.bronze_units):
@@ -166,6 +182,11 @@ class RideTables:
         log.info("daily checks: %s", result)
         return result
 
+    def run_trips(self) -> None:
+        """The trip steps alone: landed files to bronze and silver."""
+        self.load_bronze_trips()
+        self.merge_silver_trips()
+
     # -- composition -------------------------------------------------------------
     def run_daily(self, with_checks: bool = True) -> dict:
         """Runs every step in order; returns the checks' findings."""
@@ -193,10 +214,24 @@ class RideTables:
         rows = [(k, v) for k, v in values.items()]
         overwrite_table(self.spark.createDataFrame(rows, "key string, value string").coalesce(1), self._state_path(step))
 
+    # -- schemas -----------------------------------------------------------------
+    def _bronze_trip_schema(self) -> T.StructType:
+        return evolving_bronze_schema(load_schema(self.spark, self.trip_columns))
+
+    def _silver_trip_schema(self) -> T.StructType:
+        """Bronze columns, the batch that stored a trip, and its date; older files read NULL in columns added since."""
+        fields = [field for field in self._bronze_trip_schema() if field.name != LOAD_ID]
+        fields += [T.StructField(BATCH_ID, T.IntegerType()), T.StructField("event_date", T.DateType())]
+        return T.StructType(fields)
+
     # -- reads -------------------------------------------------------------------
+    def silver_trip_columns(self) -> DataFrame:
+        """Silver trips with every column that any file has brought."""
+        return self.spark.read.schema(self._silver_trip_schema()).parquet(self.silver_trips)
+
     def silver_trip_rows(self) -> DataFrame:
         """Silver trips with wall-clock times as ``timestamp_ntz``, as in the landing data."""
-        silver = self.spark.read.parquet(self.silver_trips)
+        silver = self.silver_trip_columns()
         return silver.withColumn("pickup_datetime", F.col("pickup_datetime").cast("timestamp_ntz")).withColumn(
             "dropoff_datetime", F.col("dropoff_datetime").cast("timestamp_ntz")
         )

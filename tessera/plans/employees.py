@@ -47,7 +47,7 @@ EMPLOYEE_HISTORY_SQL = """
 WITH clean AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY employee_id, snapshot_date
-                                 ORDER BY landed_at DESC, source_file DESC, full_name ASC NULLS LAST,
+                                 ORDER BY landed_at DESC, source_file, full_name ASC NULLS LAST,
                                           unit_code ASC NULLS LAST, cost_center ASC NULLS LAST,
                                           job_level ASC NULLS LAST) AS rn
     FROM employee_snapshots

@@ -15,7 +15,7 @@ from tessera.operators.cleanse import missing_any
 from tessera.plans.trips import SILVER_TRIPS_SQL, TRIP_REQUIRED, silver_trip_frame
 from tessera.plans.units import REQUIRED as UNIT_REQUIRED
 from tessera.sources.landing import TRIP_COLUMNS, trip_rows, unit_snapshots
-from tessera.streaming.silver import FIRST_DELIVERIES_SQL, first_deliveries
+from tessera.streaming.silver import FIRST_DELIVERIES_SQL, TRIP_TIE_ORDER, first_deliveries
 
 # The trip period checked for missing delivery files.
 TRIP_PERIOD = ("2025-01-01", "2025-12-31")
@@ -87,17 +87,17 @@ HAVING count(DISTINCT landed_at) > 1 AND count(DISTINCT (unit_name, region, cost
 """
 
 IGNORED_TRIP_CORRECTIONS_SQL = f"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY trip_uuid ORDER BY landed_at, source_file, {TRIP_TIE_ORDER}) AS from_first,
+         row_number() OVER (PARTITION BY trip_uuid ORDER BY landed_at DESC, source_file, {TRIP_TIE_ORDER}) AS from_last
+  FROM trip_rows WHERE trip_uuid IS NOT NULL
+)
 SELECT trip_uuid,
-       arg_min((fare_value, payment_status), (landed_at, fare_value IS NULL, fare_value, payment_status IS NULL,
-               payment_status))[1] AS first_fare,
-       arg_max((fare_value, payment_status), (landed_at, fare_value IS NOT NULL, fare_value,
-               payment_status IS NOT NULL, payment_status))[1] AS last_fare,
-       arg_min((fare_value, payment_status), (landed_at, fare_value IS NULL, fare_value, payment_status IS NULL,
-               payment_status))[2] AS first_status,
-       arg_max((fare_value, payment_status), (landed_at, fare_value IS NOT NULL, fare_value,
-               payment_status IS NOT NULL, payment_status))[2] AS last_status
-FROM trip_rows WHERE trip_uuid IS NOT NULL
-GROUP BY trip_uuid
+       max(fare_value) FILTER (WHERE from_first = 1) AS first_fare,
+       max(fare_value) FILTER (WHERE from_last = 1) AS last_fare,
+       max(payment_status) FILTER (WHERE from_first = 1) AS first_status,
+       max(payment_status) FILTER (WHERE from_last = 1) AS last_status
+FROM r GROUP BY trip_uuid
 HAVING count(DISTINCT landed_at) > 1 AND count(DISTINCT ({", ".join(TRIP_COLUMNS)})) > 1
 """
 
@@ -233,15 +233,18 @@ def ignored_snapshot_corrections(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def ignored_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips resent later with changed content: first- and last-delivered fare and payment status."""
+    """Trips resent later with changed content: first- and last-delivered fare and payment status.
+
+    Of rows that landed together, the one that the clean trips would keep counts.
+    """
+    tie_order = ["source_file", *[c for c in TRIP_COLUMNS if c != "trip_uuid"]]
     rows = trip_rows(spark, data_dir).filter(F.col("trip_uuid").isNotNull())
+    rows = rows.withColumn("__back", -F.unix_micros("landed_at"))
     agg = rows.groupBy("trip_uuid").agg(
         F.count_distinct("landed_at").alias("__deliveries"),
         disagree(TRIP_COLUMNS).alias("__differs"),
-        F.min_by(F.struct("fare_value", "payment_status"),
-                 _earliest_first("landed_at", ["fare_value", "payment_status"])).alias("__first"),
-        F.max_by(F.struct("fare_value", "payment_status"),
-                 _latest_last("landed_at", ["fare_value", "payment_status"])).alias("__last"),
+        F.min_by(F.struct("fare_value", "payment_status"), _earliest_first("landed_at", tie_order)).alias("__first"),
+        F.min_by(F.struct("fare_value", "payment_status"), _earliest_first("__back", tie_order)).alias("__last"),
     )
     return agg.filter((F.col("__deliveries") > 1) & F.col("__differs")).select(
         "trip_uuid",

@@ -45,7 +45,7 @@ SILVER_TRIPS_SQL = f"""
 SELECT * EXCLUDE (rn), CAST(pickup_datetime AS DATE) AS event_date
 FROM (
   SELECT *, row_number() OVER (PARTITION BY trip_uuid
-                               ORDER BY landed_at DESC, source_file DESC, {TRIP_TIE_ORDER}) AS rn
+                               ORDER BY landed_at DESC, source_file, {TRIP_TIE_ORDER}) AS rn
   FROM trip_rows
   WHERE trip_uuid IS NOT NULL AND pickup_datetime IS NOT NULL
 ) AS ranked

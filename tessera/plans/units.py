@@ -36,7 +36,7 @@ SILVER_UNIT_SNAPSHOTS_SQL = """
 SELECT unit_code, unit_name, region, cost_center, snapshot_date, landed_at
 FROM (
   SELECT *, row_number() OVER (PARTITION BY unit_code, snapshot_date
-                               ORDER BY landed_at DESC, source_file DESC, unit_name ASC NULLS LAST,
+                               ORDER BY landed_at DESC, source_file, unit_name ASC NULLS LAST,
                                         region ASC NULLS LAST, cost_center ASC NULLS LAST) AS rn
   FROM unit_snapshots
   WHERE unit_code IS NOT NULL AND unit_name IS NOT NULL AND region IS NOT NULL

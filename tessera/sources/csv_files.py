@@ -72,6 +72,9 @@ UNIT_CSV_SCHEMA = T.StructType(
     ]
 )
 
+# Declared types of the trip columns, whatever order or subset a file's header has.
+TRIP_TYPES = {field.name: field.dataType for field in TRIP_CSV_SCHEMA}
+
 # Columns whose values are codes: always text, whatever inference would say.
 CODE_HINTS = {
     "unit_code": T.StringType(),

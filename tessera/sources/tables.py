@@ -11,10 +11,10 @@ forgets its tables with the session.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Layer names and the tables each one holds.
 LAYERS = {
@@ -133,12 +133,15 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Iterable[str])
     )
 
 
-def declare_tables(spark: SparkSession, workspace: Workspace, prefix: str = "") -> list[str]:
+def declare_tables(
+    spark: SparkSession, workspace: Workspace, prefix: str = "", schemas: Mapping[str, T.StructType] | None = None
+) -> list[str]:
     """Declares the layer databases and registers every committed table, safe to repeat.
 
     Returns the qualified names registered. Tables not yet written are
     skipped; writers test for a committed table with :func:`table_exists`.
-    Partitions written since the last call become visible.
+    Partitions written since the last call become visible, and so do columns
+    of ``schemas`` (by ``layer.table``) that a table has gained.
     """
     registered = []
     for layer, names in LAYERS.items():
@@ -148,6 +151,11 @@ def declare_tables(spark: SparkSession, workspace: Workspace, prefix: str = "")
             path = workspace.path(layer, name)
             if table_exists(spark, path):
                 spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} USING parquet LOCATION '{path}'")
+                known = {column.name for column in spark.catalog.listColumns(f"{database}.{name}")}
+                gained = [field for field in (schemas or {}).get(f"{layer}.{name}", []) if field.name not in known]
+                if gained:
+                    listed = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in gained)
+                    spark.sql(f"ALTER TABLE {database}.{name} ADD COLUMNS ({listed})")
                 if any(column.isPartition for column in spark.catalog.listColumns(f"{database}.{name}")):
                     spark.sql(f"ALTER TABLE {database}.{name} RECOVER PARTITIONS")
                 spark.sql(f"REFRESH TABLE {database}.{name}")

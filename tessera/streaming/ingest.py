@@ -7,6 +7,7 @@ resumes from the checkpoint, so every file is loaded exactly once.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import and_
@@ -30,6 +31,9 @@ BINARY_FILE_SCHEMA = T.StructType(
     ]
 )
 
+# The ingestion batch that loaded a bronze row; partition column of header-bound tables.
+LOAD_ID = "_batch_id"
+
 # Files are never skipped for their age: late deliveries are loaded too.
 MAX_FILE_AGE = "36500d"
 
@@ -139,14 +143,17 @@ def ingest_unit_snapshots(
 
 
 def load_schema(spark: SparkSession, schema_path: str) -> T.StructType | None:
-    """The known schema stored by :func:`save_schema`, or None before the first run."""
+    """The known schema, as last stored by :func:`save_schema`, or None before the first run."""
     if not table_exists(spark, schema_path):
         return None
-    return T.StructType.fromJson(__import__("json").loads(spark.read.text(schema_path).first()[0]))
+    widest = spark.read.parquet(schema_path).orderBy(F.desc("columns")).first()
+    return T.StructType.fromJson(json.loads(widest["schema"])) if widest else None
 
 
 def save_schema(spark: SparkSession, schema: T.StructType, schema_path: str) -> None:
-    spark.createDataFrame([(schema.json(),)], "schema string").coalesce(1).write.mode("overwrite").text(schema_path)
+    """Stores a schema that only ever gains columns. Each version is appended, so a stop never loses the last one."""
+    stored = spark.createDataFrame([(len(schema), schema.json())], "columns int, schema string")
+    stored.coalesce(1).write.mode("append").parquet(schema_path)
 
 
 class HeaderBoundIngest:
@@ -162,7 +169,7 @@ class HeaderBoundIngest:
         # One row per distinct header, listing its files: bounded by the files in this batch.
         groups = {
             r["header"]: r["files"]
-            for r in file_headers(paths).groupBy("header").agg(F.collect_list("path").alias("files")).collect()
+            for r in file_headers(paths).filter("trim(header) <> ''").groupBy("header").agg(F.collect_list("path").alias("files")).collect()
         }
         if not groups:
             return
@@ -175,16 +182,20 @@ class HeaderBoundIngest:
             F.current_timestamp().alias(INGESTED_AT),
             F.col("__file_name").alias(SOURCE_FILE),
             F.col("__file_modified").alias(FILE_MODIFIED),
-            F.lit(batch_id).alias("_batch_id"),
+            F.lit(batch_id).alias(LOAD_ID),
         )
         # Overwriting this batch's partition makes a replayed batch harmless.
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_batch_id")
+            .partitionBy(LOAD_ID)
             .parquet(self.bronze_path)
         )
-        save_schema(self.spark, extended, self.schema_path)
+        if extended != known:
+            save_schema(self.spark, extended, self.schema_path)
+        if not table_exists(self.spark, self.bronze_path):
+            # Overwriting a partition leaves no mark of a committed table; an empty append does.
+            out.limit(0).write.mode("append").partitionBy(LOAD_ID).parquet(self.bronze_path)
 
 
 def ingest_evolving_files(
@@ -217,6 +228,25 @@ def ingest_evolving_files(
     drain(paths, HeaderBoundIngest(spark, bronze_path, schema_path, hints), checkpoint)
 
 
-def read_evolving_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """Bronze rows of every batch; columns added later read NULL in older rows."""
-    return spark.read.option("mergeSchema", "true").parquet(bronze_path)
+def evolving_bronze_schema(known: T.StructType) -> T.StructType:
+    """The schema of a header-bound bronze table: every column known so far, then the lineage."""
+    return T.StructType(
+        [
+            *known.fields,
+            T.StructField(INGESTED_AT, T.TimestampType()),
+            T.StructField(SOURCE_FILE, T.StringType()),
+            T.StructField(FILE_MODIFIED, T.TimestampType()),
+            T.StructField(LOAD_ID, T.LongType()),
+        ]
+    )
+
+
+def read_evolving_bronze(spark: SparkSession, bronze_path: str, schema_path: str | None = None) -> DataFrame:
+    """Bronze rows of every batch; columns added later read NULL in older rows.
+
+    With the stored schema at ``schema_path`` no file has to be opened to find the columns.
+    """
+    known = load_schema(spark, schema_path) if schema_path else None
+    if known is None:
+        return spark.read.option("mergeSchema", "true").parquet(bronze_path)
+    return spark.read.schema(evolving_bronze_schema(known)).parquet(bronze_path)

@@ -266,7 +266,7 @@ def test_label_normalisation_folds_case_space_and_unicode_form(spark):
 
 def test_dedup_latest_prefers_latest_then_tie_break(spark):
     df = spark.createDataFrame([("k", 1, "a"), ("k", 2, "b"), ("k", 2, "c")], "k string, t int, f string")
-    assert dedup_latest(df, ["k"], "t", ["f"]).first().f == "c"
+    assert dedup_latest(df, ["k"], "t", ["f"]).first().f == "b"
 
 
 @pytest.mark.parametrize("content", ["", "unit_code,unit_name,region,cost_center,snapshot_date\n"])
