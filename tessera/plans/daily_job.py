@@ -28,18 +28,17 @@ named), so a step whose inputs did not change is skipped.
 from __future__ import annotations
 
 import hashlib
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators.aggregates import has_changes
-from tessera.operators.checks import audit_history, orphan_counts, reconcile_counts
+from tessera.plans.gate import gate_checks, require_sound
 from tessera.plans.incremental import SnapshotHistory
 from tessera.plans.trips import FACT_COLUMNS, build_fact
 from tessera.plans.units import SILVER_UNIT_COLUMNS, clean_unit_rows
-from tessera.sources.csv_files import TRIP_TYPES
+from tessera.sources.csv_files import TRIP_CSV_SCHEMA, TRIP_TYPES
 from tessera.sources.lineage import FILE_MODIFIED
 from tessera.sources.tables import Workspace, declare_tables, overwrite_partitions, overwrite_table, table_exists
 from tessera.streaming.ingest import (
@@ -51,8 +50,6 @@ from tessera.streaming.ingest import (
 )
 from tessera.streaming.silver import BATCH_ID, InsertOnlyMerge, run_insert_only_merge, stream_parquet
 
-log = logging.getLogger(__name__)
-
 
 class RideTables:
     """One deployment of the ride tables: landing folders plus a workspace of tables and checkpoints."""
@@ -168,19 +165,11 @@ class RideTables:
         self._save_state("fact", {"batch": str(newest), "change_files": "\n".join(change_files)})
 
     def checks(self) -> dict:
-        """Reconciliation after the run: fact vs silver counts, orphans, unsound unit histories."""
+        """Checks the run's own tables and the rows they came from; an unsound fact or history fails the job."""
         if not table_exists(self.spark, self.fact_path):
             return {}
-        fact = self.fact()
-        balance = reconcile_counts(self.silver_trip_rows(), fact, "trip_uuid").first().asDict()
-        orphans = orphan_counts(fact, "sk_unit").first().asDict()
-        audit = audit_history(self.history.dimension(), ["unit_code"])
-        unsound = audit.filter(
-            (F.col("current_versions") != 1) | (F.col("overlaps") > 0) | (F.col("inverted") > 0) | (F.col("gaps") > 0)
-        ).count()
-        result = {**balance, **orphans, "unsound_units": unsound}
-        log.info("daily checks: %s", result)
-        return result
+        delivered = self.spark.read.schema(self._bronze_trip_schema()).parquet(self.bronze_trips)
+        return require_sound(gate_checks(delivered, self.silver_trip_rows(), self.fact(), self.history.dimension()))
 
     def run_trips(self) -> None:
         """The trip steps alone: landed files to bronze and silver."""
@@ -189,7 +178,7 @@ class RideTables:
 
     # -- composition -------------------------------------------------------------
     def run_daily(self, with_checks: bool = True) -> dict:
-        """Runs every step in order; returns the checks' findings."""
+        """Runs every step in order; returns the checks' findings, or fails if they show an unsound result."""
         self.declare()
         self.load_bronze_trips()
         self.load_bronze_units()
@@ -219,8 +208,13 @@ class RideTables:
         return evolving_bronze_schema(load_schema(self.spark, self.trip_columns))
 
     def _silver_trip_schema(self) -> T.StructType:
-        """Bronze columns, the batch that stored a trip, and its date; older files read NULL in columns added since."""
+        """Bronze columns, the batch that stored a trip, and its date; older files read NULL in columns added since.
+
+        Declared columns that no file has brought yet are NULL throughout.
+        """
         fields = [field for field in self._bronze_trip_schema() if field.name != LOAD_ID]
+        known = {field.name for field in fields}
+        fields += [field for field in TRIP_CSV_SCHEMA if field.name not in known]
         fields += [T.StructField(BATCH_ID, T.IntegerType()), T.StructField("event_date", T.DateType())]
         return T.StructType(fields)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.aggregates import key_timeline, versions_per_key
+from tessera.operators.aggregates import key_timeline, list_snapshots, versions_per_key
 from tessera.operators.checks import audit_history
 from tessera.operators.history import (
     assign_surrogate_keys,
@@ -52,6 +52,10 @@ SELECT snapshot_date, cost_center, unit_name, region FROM ({SILVER_UNIT_SNAPSHOT
 WHERE unit_code = '{TIMELINE_UNIT}'
 """
 
+LIST_UNIT_SNAPSHOTS_SQL = f"""
+SELECT unit_code, cost_center, snapshot_date FROM ({SILVER_UNIT_SNAPSHOTS_SQL}) AS s ORDER BY unit_code, snapshot_date
+"""
+
 HISTORY_NEIGHBOURS_SQL = f"""
 SELECT *, lag(unit_name) OVER w AS prev_name, lag(region) OVER w AS prev_region,
        lag(cost_center) OVER w AS prev_cc, lag(valid_from) OVER w AS prev_from,
@@ -221,6 +225,12 @@ def unit_cost_center_timeline(spark: SparkSession, data_dir: str, unit_code: str
     return key_timeline(silver_unit_frame(spark, data_dir), UNIT_KEY, unit_code, ["cost_center", "unit_name", "region"])
 
 
+def list_unit_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unit's cost centre across all clean snapshots, by unit, then date."""
+    snapshots = silver_unit_frame(spark, data_dir).select("unit_code", "cost_center", "snapshot_date")
+    return list_snapshots(snapshots, ["unit_code"])
+
+
 def _with_neighbours(history: DataFrame) -> DataFrame:
     w = Window.partitionBy(UNIT_KEY).orderBy("valid_from")
     out = history.withColumn("__position", F.row_number().over(w)).withColumn(

@@ -20,9 +20,11 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.operators.cleanse import dedup_earliest, derive_event_date, missing_any
 from tessera.sources.landing import TRIP_COLUMNS
+from tessera.sources.rewrites import COMPACTED, finish_compaction, without_merged_files
 from tessera.sources.tables import append_table, table_exists
 
 BATCH_ID = "_batch_id"
@@ -161,6 +163,7 @@ class InsertOnlyMerge:
 
 def run_insert_only_merge(stream: DataFrame, merge: InsertOnlyMerge, checkpoint: str) -> None:
     """Drains ``stream`` through ``merge`` and waits; the next call resumes from ``checkpoint``."""
+    finish_compaction(merge.spark, merge.target_path, merge.partition_by)
     query = (
         stream.writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
@@ -176,3 +179,10 @@ def stream_parquet(spark: SparkSession, path: str, schema, max_files_per_trigger
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def stream_stored_trips(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streams the trips stored in a merge's target, each once, also after its files were merged."""
+    schema = spark.read.parquet(path).drop(COMPACTED).schema
+    stream = stream_parquet(spark, path, T.StructType([*schema.fields, T.StructField(COMPACTED, T.BooleanType())]), max_files_per_trigger)
+    return without_merged_files(stream, schema.names)

@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import assert_same
-from tessera.plans import dimension, employees, quality, reconcile, spend, trips, units
+from tessera.plans import dimension, employees, gate, quality, reconcile, rides, spend, trips, units
 
 CASES = {
     "silver_trips": (trips.silver_trips, trips.SILVER_TRIPS_SQL),
@@ -59,6 +59,9 @@ CASES = {
     "orphan_facts": (reconcile.orphan_facts, reconcile.ORPHAN_FACTS_SQL),
     "reconcile_fact_counts": (reconcile.reconcile_fact_counts, reconcile.RECONCILE_FACT_COUNTS_SQL),
     "orphan_fact_reasons": (reconcile.orphan_fact_reasons, reconcile.ORPHAN_FACT_REASONS_SQL),
+    "list_unit_snapshots": (dimension.list_unit_snapshots, dimension.LIST_UNIT_SNAPSHOTS_SQL),
+    "overlapping_rides": (rides.overlapping_rides, rides.OVERLAPPING_RIDES_SQL),
+    "job_quality_gate": (gate.job_quality_gate, gate.JOB_QUALITY_GATE_SQL),
     "damaged_unit_codes": (reconcile.damaged_unit_codes, reconcile.DAMAGED_UNIT_CODES_SQL),
 }
 
