@@ -68,14 +68,18 @@ class RideTables:
         self.history = SnapshotHistory(spark, workspace)
 
     # -- steps -------------------------------------------------------------------
-    def declare(self) -> list[str]:
-        """Registers this deployment's committed tables under databases named after its workspace folder."""
+    @property
+    def catalog_prefix(self) -> str:
+        """Starts the names of this deployment's databases; it comes from the workspace folder."""
         folder = self.ws.root.rstrip("/").rsplit("/", 1)[-1]
-        prefix = "".join(ch if ch.isalnum() else "_" for ch in folder) + "_"
+        return "".join(ch if ch.isalnum() else "_" for ch in folder).lower() + "_"
+
+    def declare(self) -> list[str]:
+        """Registers this deployment's committed tables, by layer and name, after :attr:`catalog_prefix`."""
         schemas = {}
         if table_exists(self.spark, self.silver_trips):
             schemas = {"bronze.daily_trips": self._bronze_trip_schema(), "silver.daily_trips": self._silver_trip_schema()}
-        return declare_tables(self.spark, self.ws, prefix=prefix, schemas=schemas)
+        return declare_tables(self.spark, self.ws, prefix=self.catalog_prefix, schemas=schemas)
 
     def load_bronze_trips(self) -> None:
         ingest_evolving_files(
