@@ -25,9 +25,11 @@ from pyspark.sql import functions as F
 
 from tessera.sources.landing import read_table
 
+# A tag ends at the first > outside quotes. A quote that is never closed is an ordinary character, and a tag that
+# never ends takes the rest of the page, so that every part of a page is read once.
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript|iframe|svg)\b.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^'">]|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""",
+    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^'">]++|"[^"]*+"(?=[\s/>])|'[^']*+'(?=[\s/>])|['"])*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE,
 )
 LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -40,6 +42,9 @@ INLINE = frozenset(
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that a new one of the same kind closes, since their end tags may be left out.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
+CONTAINERS = ("ul", "ol", "table", "dl", "div", "blockquote")
+# Text in elements nested deeper than this belongs to the element at this depth.
+MAX_DEPTH = 60
 ARTICLE = frozenset(["article", "main"])
 PLAIN, MARKED, FRAMED = "plain", "marked", "framed"
 ASIDE_TAGS = frozenset("head nav header footer aside form button select textarea dialog menu".split())
@@ -56,6 +61,7 @@ def read_texts(page: str) -> Iterator[tuple[tuple[str, ...], str, bool, int, int
     A path element is the tag, followed by its labels (class, id, role) if they hint at its role.
     """
     stack: list[tuple[str, str, int]] = []
+    opened: dict[str, list[int]] = {}
     path: tuple[str, ...] = ()
     links = block = place = element = 0
     for token in TOKEN.finditer(page):
@@ -75,23 +81,28 @@ def read_texts(page: str) -> Iterator[tuple[tuple[str, ...], str, bool, int, int
         links = 0
         if name in EMPTY:
             continue
-        names = [entry[0] for entry in stack]
+        last = opened[name][-1] if opened.get(name) else None
         if token.group(2):
-            if name not in names:
+            if last is None:
                 continue
-            del stack[len(names) - 1 - names[::-1].index(name) :]
+            _close_from(last, stack, opened)
         else:
-            if name in SELF_CLOSING and name in names:
-                last = len(names) - 1 - names[::-1].index(name)
-                if not any(n in ("ul", "ol", "table", "dl", "div", "blockquote") for n in names[last + 1 :]):
-                    del stack[last:]
+            if name in SELF_CLOSING and last is not None and not any(opened.get(n) and opened[n][-1] > last for n in CONTAINERS):
+                _close_from(last, stack, opened)
+            opened.setdefault(name, []).append(len(stack))
             stack.append((name, _element_key(name, token.group(4)), block))
-        path = tuple(entry[1] for entry in stack)
+        path = tuple(entry[1] for entry in stack[:MAX_DEPTH])
         element = stack[-1][2] if stack else 0
     if place < len(page):
         yield path, page[place:], links > 0, block, element
 
 
+def _close_from(place: int, stack: list[tuple[str, str, int]], opened: dict[str, list[int]]) -> None:
+    """Closes the open element at ``place`` and everything inside it."""
+    while len(stack) > place:
+        opened[stack.pop()[0]].pop()
+
+
 def _element_key(name: str, attributes: str) -> str:
     if "=" not in attributes:
         return name

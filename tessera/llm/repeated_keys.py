@@ -32,7 +32,8 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose key is in the column ``row_key`` of ``kept``."""
     keyed = docs.withColumn("_kept_key", row_key())
-    return keyed.join(kept.select("row_key"), F.col("_kept_key") == F.col("row_key"), "left_semi").drop("_kept_key")
+    wanted = kept.select(F.col("row_key").alias("_wanted_key"))
+    return keyed.join(wanted, F.col("_kept_key") == F.col("_wanted_key"), "left_semi").drop("_kept_key")
 
 
 def bucket_count(docs: DataFrame) -> int:
