@@ -35,8 +35,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark."""
-    found = decontaminate.find_benchmark_text(docs, read_table(spark, data_dir, "benchmark"))
-    return found.filter(F.size("hits") == 0).select(*docs.columns)
+    # Other columns get names of their own meanwhile, so that none is taken for a result of the search.
+    aside = {name: f"_doc_{name}" for name in docs.columns if name not in ("doc_id", "text")}
+    found = decontaminate.find_benchmark_text(docs.withColumnsRenamed(aside), read_table(spark, data_dir, "benchmark"))
+    kept = found.filter(F.size("hits") == 0).select(*[aside.get(name, name) for name in docs.columns])
+    return kept.withColumnsRenamed({renamed: name for name, renamed in aside.items()})
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -66,6 +66,7 @@ class RideTables:
         self.silver_units = workspace.path("silver", "dim_unit")
         self.fact_path = workspace.path("gold", "fact_trips")
         self.history = SnapshotHistory(spark, workspace)
+        self._known_columns: T.StructType | None = None
 
     # -- steps -------------------------------------------------------------------
     @property
@@ -74,17 +75,18 @@ class RideTables:
         folder = self.ws.root.rstrip("/").rsplit("/", 1)[-1]
         return "".join(ch if ch.isalnum() else "_" for ch in folder).lower() + "_"
 
-    def declare(self) -> list[str]:
+    def declare(self, recover: bool = True) -> list[str]:
         """Registers this deployment's committed tables, by layer and name, after :attr:`catalog_prefix`."""
         schemas = {}
-        if table_exists(self.spark, self.silver_trips):
+        if recover and table_exists(self.spark, self.silver_trips):
             schemas = {"bronze.daily_trips": self._bronze_trip_schema(), "silver.daily_trips": self._silver_trip_schema()}
-        return declare_tables(self.spark, self.ws, prefix=self.catalog_prefix, schemas=schemas)
+        return declare_tables(self.spark, self.ws, prefix=self.catalog_prefix, schemas=schemas, recover=recover)
 
     def load_bronze_trips(self) -> None:
         ingest_evolving_files(
             self.spark, self.trip_landing, self.bronze_trips, self.ws.checkpoint("bronze_trips"), self.trip_columns, TRIP_TYPES
         )
+        self._known_columns = None
 
     def load_bronze_units(self) -> None:
         ingest_unit_snapshots(self.spark, self.unit_landing, self.bronze_units, self.ws.checkpoint("bronze_units"))
@@ -183,7 +185,7 @@ class RideTables:
     # -- composition -------------------------------------------------------------
     def run_daily(self, with_checks: bool = True) -> dict:
         """Runs every step in order; returns the checks' findings, or fails if they show an unsound result."""
-        self.declare()
+        self.declare(recover=False)
         self.load_bronze_trips()
         self.load_bronze_units()
         self.merge_silver_trips()
@@ -209,7 +211,9 @@ class RideTables:
 
     # -- schemas -----------------------------------------------------------------
     def _bronze_trip_schema(self) -> T.StructType:
-        return evolving_bronze_schema(load_schema(self.spark, self.trip_columns))
+        if self._known_columns is None:
+            self._known_columns = load_schema(self.spark, self.trip_columns)
+        return evolving_bronze_schema(self._known_columns)
 
     def _silver_trip_schema(self) -> T.StructType:
         """Bronze columns, the batch that stored a trip, and its date; older files read NULL in columns added since.

@@ -134,14 +134,19 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Iterable[str])
 
 
 def declare_tables(
-    spark: SparkSession, workspace: Workspace, prefix: str = "", schemas: Mapping[str, T.StructType] | None = None
+    spark: SparkSession,
+    workspace: Workspace,
+    prefix: str = "",
+    schemas: Mapping[str, T.StructType] | None = None,
+    recover: bool = True,
 ) -> list[str]:
     """Declares the layer databases and registers every committed table, safe to repeat.
 
     Returns the qualified names registered. Tables not yet written are
     skipped; writers test for a committed table with :func:`table_exists`.
     Partitions written since the last call become visible, and so do columns
-    of ``schemas`` (by ``layer.table``) that a table has gained.
+    of ``schemas`` (by ``layer.table``) that a table has gained. With
+    ``recover=False`` tables are only declared where they are missing.
     """
     registered = []
     for layer, names in LAYERS.items():
@@ -151,6 +156,9 @@ def declare_tables(
             path = workspace.path(layer, name)
             if table_exists(spark, path):
                 spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} USING parquet LOCATION '{path}'")
+                registered.append(f"{database}.{name}")
+                if not recover:
+                    continue
                 known = {column.name for column in spark.catalog.listColumns(f"{database}.{name}")}
                 gained = [field for field in (schemas or {}).get(f"{layer}.{name}", []) if field.name not in known]
                 if gained:
@@ -159,5 +167,4 @@ def declare_tables(
                 if any(column.isPartition for column in spark.catalog.listColumns(f"{database}.{name}")):
                     spark.sql(f"ALTER TABLE {database}.{name} RECOVER PARTITIONS")
                 spark.sql(f"REFRESH TABLE {database}.{name}")
-                registered.append(f"{database}.{name}")
     return registered

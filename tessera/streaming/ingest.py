@@ -146,7 +146,9 @@ def load_schema(spark: SparkSession, schema_path: str) -> T.StructType | None:
     """The known schema, as last stored by :func:`save_schema`, or None before the first run."""
     if not table_exists(spark, schema_path):
         return None
-    widest = spark.read.parquet(schema_path).orderBy(F.desc("columns")).first()
+    # One row per version: as many as the columns that files have ever added.
+    versions = spark.read.schema("columns int, schema string").parquet(schema_path).collect()
+    widest = max(versions, key=lambda row: row.columns, default=None)
     return T.StructType.fromJson(json.loads(widest["schema"])) if widest else None
 
 

@@ -1,13 +1,15 @@
 """Estimates checked against brute force on the same rows."""
 
+import datetime as dt
 import math
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from oracle import duck_rows
-from tessera.plans import estimates
+from tessera.plans import estimates, forecasts
 from tessera.plans.trips import silver_trip_frame
+from tessera.plans.units import unit_versions_frame
 
 
 def test_fare_model_equals_least_squares(spark, data_dir):
