@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -175,6 +176,24 @@ def test_similar_pair_among_texts_with_one_template(spark):
     assert got == {i: i for i in range(60)} | {41: 20}
 
 
+def test_sketches_never_rule_out_similar_sets():
+    rng = np.random.default_rng(5)
+    for size in (1, 4, 15, 70, 300, 5000):
+        for dropped in (0, size // 8, size // 4):
+            tokens = rng.integers(0, 2**63, size + dropped, dtype=np.uint64)
+            sets = [np.sort(tokens[:size]), np.sort(tokens[dropped:size]), np.sort(tokens[dropped:])]
+            rows = np.repeat(np.arange(3), [len(s) for s in sets])
+            sketches = ngram_join._sketches(rows, np.concatenate(sets), 3)
+            for i, j in ((0, 1), (0, 2), (1, 2)):
+                a, b = set(sets[i].tolist()), set(sets[j].tolist())
+                assert ngram_join.least_difference(sketches[0][i], sketches[0][j]) <= len(a ^ b)
+                columns = {"a": [i], "b": [j], "n_a": [len(a)], "n_b": [len(b)]}
+                for name, values in zip(ngram_join.SKETCH, sketches):
+                    columns |= {f"{name}_a": [values[i]], f"{name}_b": [values[j]]}
+                kept = next(ngram_join._may_be_similar(iter([pa.RecordBatch.from_pydict(columns)])))
+                assert kept.num_rows == 1 or 100 * len(a & b) < 75 * len(a | b)
+
+
 def test_one_document_stays_of_each_group(spark):
     # Invented texts: repeated rows, two texts under one id, and a group without any id.
     a, b, c = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
