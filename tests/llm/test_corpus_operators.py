@@ -194,6 +194,23 @@ def test_sketches_never_rule_out_similar_sets():
                 assert kept.num_rows == 1 or 100 * len(a & b) < 75 * len(a | b)
 
 
+def test_passage_spread_over_blocks_is_frequent():
+    """One text of each batch holds the passage (all texts are made up), so it never repeats within a batch."""
+    passage = "these nine words are found in all four texts"
+    batches = [pa.RecordBatch.from_pydict({"text": [f"own{i} start{i} {passage}", f"alone{i}"]}) for i in range(4)]
+    found = [row for batch in ngram_join._block_frequencies(iter(batches)) for row in batch.to_pylist()]
+    assert [row["times"] for row in found] == [4] * 5
+
+
+def test_possible_rows_keep_all_wanted(spark):
+    frame = spark.range(20_000).selectExpr("xxhash64(id) AS key", "id")
+    wanted = frame.filter("id % 40 = 0").select("key")
+    left = {row.id for row in ngram_join.possible_rows(frame, "key", wanted).collect()}
+    assert set(range(0, 20_000, 40)) <= left
+    assert len(left) < 2_500
+    assert ngram_join.possible_rows(frame, "key", wanted.limit(0)).count() == 0
+
+
 def test_one_document_stays_of_each_group(spark):
     # Invented texts: repeated rows, two texts under one id, and a group without any id.
     a, b, c = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
