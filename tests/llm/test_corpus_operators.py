@@ -24,6 +24,7 @@ from tessera.llm import (
     toxicity,
     word_repeats,
 )
+from tessera.llm.repeated_keys import keep_rows, row_key
 from tessera.sources.tables import Workspace
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, row_key string, hits string, size int"
@@ -211,6 +212,15 @@ def test_possible_rows_keep_all_wanted(spark):
     assert ngram_join.possible_rows(frame, "key", wanted.limit(0)).count() == 0
 
 
+def test_rows_kept_once_move_once(spark):
+    docs = spark.createDataFrame([(1, "same"), (1, "same"), (2, "other"), (None, None), (None, None)], "doc_id long, text string")
+    kept = docs.select(row_key())
+    once = keep_rows(docs, kept.hint("merge"), once=True)
+    assert sorted(once.collect(), key=str) == sorted({tuple(row) for row in docs.collect()}, key=str)
+    plan = once._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_one_document_stays_of_each_group(spark):
     # Invented texts: repeated rows, two texts under one id, and a group without any id.
     a, b, c = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
