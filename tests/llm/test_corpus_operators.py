@@ -25,6 +25,7 @@ from tessera.llm import (
     word_repeats,
 )
 from tessera.llm.repeated_keys import keep_rows, row_key
+from tessera.operators.key_filter import possible_rows
 from tessera.sources.tables import Workspace
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, row_key string, hits string, size int"
@@ -206,10 +207,10 @@ def test_passage_spread_over_blocks_is_frequent():
 def test_possible_rows_keep_all_wanted(spark):
     frame = spark.range(20_000).selectExpr("xxhash64(id) AS key", "id")
     wanted = frame.filter("id % 40 = 0").select("key")
-    left = {row.id for row in ngram_join.possible_rows(frame, "key", wanted).collect()}
+    left = {row.id for row in possible_rows(frame, "key", wanted).collect()}
     assert set(range(0, 20_000, 40)) <= left
     assert len(left) < 2_500
-    assert ngram_join.possible_rows(frame, "key", wanted.limit(0)).count() == 0
+    assert possible_rows(frame, "key", wanted.limit(0)).count() == 0
 
 
 def test_rows_kept_once_move_once(spark):

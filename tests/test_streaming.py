@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tessera.operators.key_filter import possible_match
 from tessera.streaming.aggregates import hourly_totals, maintain_totals, spend_totals
 from tessera.streaming.ingest import ingest_evolving_files, ingest_trip_files, read_evolving_bronze
 from tessera.streaming.silver import InsertOnlyMerge, run_insert_only_merge, stream_parquet
@@ -147,3 +148,16 @@ def test_trip_file_stream_loads_each_file_once(spark, scratch_dir):
     r = rows[0]
     assert (r.unit_code, r.dropoff_city, r.tip_value, r.source_file) == ("00007", None, None, "daily_trips-2025_03_01.csv")
     assert r.pickup_datetime == T(2025, 3, 1, 9) and r.fare_value == 12.25
+
+
+def test_merge_compares_only_repeated_and_stored_trips(spark, scratch_dir):
+    """Of 2,000 made-up trips, one is delivered twice and one is stored; few others are compared with anything."""
+    landed = T(2025, 3, 2, 1)
+    rows = [trip(f"t{i}", 1.0, T(2025, 3, 1, 9), "d1", landed) for i in range(2_000)]
+    batch = spark.createDataFrame([*rows, trip("t7", 2.0, T(2025, 3, 1, 9), "d2", T(2025, 3, 3, 1))], SCHEMA)
+    stored = spark.createDataFrame([("t9",)], "trip_uuid string")
+    first = InsertOnlyMerge(spark, f"{scratch_dir}/silver")._first_unseen(batch, stored).collect()
+    assert sorted(r.trip_uuid for r in first) == sorted(f"t{i}" for i in range(2_000) if i != 9)
+    assert all(r.fare_value == 1.0 for r in first)
+    keys = spark.createDataFrame([("t7",), ("t9",)], "trip_uuid string").select(F.xxhash64("trip_uuid"))
+    assert batch.filter(possible_match(F.xxhash64("trip_uuid"), keys)).count() < 200
