@@ -1,6 +1,6 @@
 """How often the clean trips are read and moved by reports and refreshes."""
 
-from tessera.plans import estimates
+from tessera.plans import estimates, forecasts
 
 
 def test_trips_are_not_shuffled_to_meet_the_fare_model(spark, data_dir):
@@ -10,3 +10,7 @@ def test_trips_are_not_shuffled_to_meet_the_fare_model(spark, data_dir):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" not in plan
+
+
+def test_forecast_reads_stored_trips(spark, data_dir):
+    assert not [f for f in forecasts.unit_spend_forecast(spark, data_dir).inputFiles() if "trip_rows" in f]
