@@ -13,12 +13,14 @@ def touched_dates(before: DataFrame, after: DataFrame, key: str = "trip_uuid", d
     """Event dates holding a trip that is new or whose chosen clean row changed.
 
     A changed row touches its new date and, if the date moved, its old one.
-    Rows are compared on every column, NULL equal to NULL.
+    Rows are compared on every column, NULL equal to NULL, by a digest of them.
     """
-    cols = after.columns
-    prior = before.select(*[F.col(c).alias(f"__before_{c}") for c in cols])
-    cond = [F.col(c).eqNullSafe(F.col(f"__before_{c}")) for c in cols]
-    changed = after.join(prior, cond, "left_anti")
+    # A hash skips NULLs, so it also takes in which columns are NULL.
+    values = [F.col(c) for c in after.columns] + [F.col(c).isNull() for c in after.columns]
+    digest = [F.xxhash64(*values).alias("__digest"), F.hash(*values).alias("__check")]
+    prior = before.select(F.col(key).alias("__key"), *digest).withColumnsRenamed({"__digest": "__digest_2", "__check": "__check_2"})
+    same = [F.col(key).eqNullSafe(F.col("__key")), F.col("__digest") == F.col("__digest_2"), F.col("__check") == F.col("__check_2")]
+    changed = after.select(key, date_col, *digest).join(prior, same, "left_anti")
     new_dates = changed.select(date_col)
     old_dates = before.join(changed.select(key), key, "left_semi").select(date_col)
     return new_dates.unionByName(old_dates).distinct()
