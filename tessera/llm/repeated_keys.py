@@ -4,6 +4,9 @@ A task packs the hashes of a block of texts into one row per bucket, after
 merging keys that repeat inside the block. So a key that a third of all texts
 hold reaches its bucket once per block instead of once per text. The number of
 buckets grows with the corpus, which keeps each of them at a bounded size.
+
+What a bucket finds is packed again, by parts of the texts, so the number of rows
+does not depend on how many buckets the keys of one text were spread over.
 """
 
 from __future__ import annotations
@@ -17,7 +20,8 @@ from pyspark.sql import functions as F
 
 BUCKET_BYTES = 8 << 20
 PACKED = "bucket int, row_keys binary, hashes binary, rows binary, places binary, shared binary"
-MARKS = "row_key bigint, places binary"
+FOUND = "part int, row_keys binary, places binary"
+MARKS = "marked_key bigint, places binary"
 
 
 def row_key() -> Column:
@@ -43,6 +47,11 @@ def bucket_count(docs: DataFrame) -> int:
     return max(1, math.ceil((size or 0) / BUCKET_BYTES))
 
 
+def _share(hashes: np.ndarray, count: int) -> np.ndarray:
+    """Which of ``count`` equal ranges of 64-bit values each hash is in."""
+    return ((hashes >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
+
+
 def pack(
     row_keys: np.ndarray, hashes: np.ndarray, rows: np.ndarray, places: np.ndarray, buckets: int
 ) -> pa.RecordBatch:
@@ -57,7 +66,7 @@ def pack(
     first[1:] = hashes[1:] != hashes[:-1]
     shared = np.zeros(len(hashes), dtype=bool)
     shared[:-1] = ~first[1:]
-    bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    bucket = _share(hashes, buckets)
     out: dict[str, list] = {name: [] for name in ("bucket", "row_keys", "hashes", "rows", "places", "shared")}
 
     def add(number: int, chosen: np.ndarray, hashed: bool) -> None:
@@ -80,7 +89,7 @@ def pack(
     return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(out.values(), types)], names=list(out))
 
 
-def _repeats_of_bucket(table: pa.Table) -> pa.Table:
+def _repeats_of_bucket(table: pa.Table, parts: int) -> pa.Table:
     keys, hashes, places, shared, done_keys, done_places = [], [], [], [], [], []
     for row in table.to_pylist():
         row_keys = np.frombuffer(row["row_keys"], dtype=np.int64)[np.frombuffer(row["rows"], dtype=np.uint32)]
@@ -104,33 +113,50 @@ def _repeats_of_bucket(table: pa.Table) -> pa.Table:
         chosen = order[repeated]
         done_keys.append(np.concatenate(keys)[chosen])
         done_places.append(np.concatenate(places)[chosen])
-    return marks_table(np.concatenate(done_keys), np.concatenate(done_places))
+    return _found_table(np.concatenate(done_keys), np.concatenate(done_places), parts)
 
 
-def marks_table(row_keys: np.ndarray, places: np.ndarray) -> pa.Table:
-    """One row per text with all its places as packed 4-byte integers."""
-    order = np.argsort(row_keys, kind="stable")
+def _found_table(row_keys: np.ndarray, places: np.ndarray, parts: int) -> pa.Table:
+    """One row for each part of the texts, with the key and place of everything found in it."""
+    part = _share(row_keys.view(np.uint64), parts)
+    order = np.argsort(part, kind="stable")
+    row_keys, places = row_keys[order], places[order]
+    cuts = np.searchsorted(part[order], np.arange(parts + 1)).tolist()
+    used = [n for n in range(parts) if cuts[n] < cuts[n + 1]]
+    columns = {"part": pa.array(used, pa.int32())}
+    for name, values in (("row_keys", row_keys), ("places", places)):
+        columns[name] = pa.array([values[cuts[n] : cuts[n + 1]].tobytes() for n in used], pa.binary())
+    return pa.table(columns)
+
+
+def _marks_of_part(table: pa.Table) -> pa.Table:
+    """One row per text with all its places as packed 4-byte integers, each place once."""
+    row_keys = np.frombuffer(b"".join(table.column("row_keys").to_pylist()), dtype=np.int64)
+    places = np.frombuffer(b"".join(table.column("places").to_pylist()), dtype=np.uint32)
+    order = np.lexsort((places, row_keys))
     row_keys, places = row_keys[order], places[order]
+    new = np.ones(len(places), dtype=bool)
+    new[1:] = (row_keys[1:] != row_keys[:-1]) | (places[1:] != places[:-1])
+    row_keys, places = row_keys[new], places[new]
     starts = np.flatnonzero(np.concatenate([[True], row_keys[1:] != row_keys[:-1]])) if len(row_keys) else np.zeros(0, int)
     offsets = (np.append(starts, len(row_keys)) * 4).astype(np.int32)
     data = pa.py_buffer(places.astype(np.uint32).tobytes())
     packed = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets.tobytes()), data])
-    return pa.table({"row_key": pa.array(row_keys[starts], pa.int64()), "places": packed})
+    return pa.table({"marked_key": pa.array(row_keys[starts], pa.int64()), "places": packed})
 
 
-def repeated_places(packed: DataFrame) -> DataFrame:
-    """Every place whose key occurs at another place too: one row per text, ``places`` as a list of packed parts.
+def repeated_places(packed: DataFrame, buckets: int) -> DataFrame:
+    """Every place whose key occurs at another place too: one row per text, ``places`` packed in one value.
 
-    ``packed`` holds rows made by :func:`pack`.
+    ``packed`` holds rows that :func:`pack` made for ``buckets``.
     """
-    marks = packed.groupBy("bucket").applyInArrow(_repeats_of_bucket, MARKS)
-    return gather_marks(marks)
 
+    def repeats(table: pa.Table) -> pa.Table:
+        return _repeats_of_bucket(table, buckets)
 
-def gather_marks(marks: DataFrame) -> DataFrame:
-    gathered = marks.groupBy("row_key").agg(F.collect_list("places").alias("places"))
-    return gathered.withColumnRenamed("row_key", "marked_key")
+    found = packed.groupBy("bucket").applyInArrow(repeats, FOUND)
+    return found.groupBy("part").applyInArrow(_marks_of_part, MARKS)
 
 
-def unpack_places(parts: list[bytes] | None) -> np.ndarray:
-    return np.frombuffer(b"".join(parts or ()), dtype=np.uint32).astype(np.int64)
+def unpack_places(packed: bytes | None) -> np.ndarray:
+    return np.frombuffer(packed or b"", dtype=np.uint32).astype(np.int64)

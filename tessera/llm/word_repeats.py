@@ -54,13 +54,13 @@ def _windows_around_anchors(buckets: int):
             if marked.num_rows == 0:
                 continue
             keys = marked.column("row_key").to_numpy()
-            parts = marked.column("places")
+            places = marked.column("places")
             for block in ta.text_blocks(marked.column("text")):
                 words = ta.find_words(block)
                 chosen = np.zeros(len(words.starts) + 1, dtype=bool)
                 for row in range(len(block)):
                     first, end = words.bounds[row], words.bounds[row + 1]
-                    anchors = rk.unpack_places(parts[block.first_row + row].as_py())
+                    anchors = rk.unpack_places(places[block.first_row + row].as_py())
                     begin = np.maximum(anchors - PERIOD + 1, 0)
                     near = ta.covered(end - first, begin, anchors + 1 - begin)
                     chosen[first:end] = near
@@ -77,9 +77,9 @@ def _cut_words(keep_text: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, removed, digests, kept_texts = [], [], [], []
-            for text, parts in zip(batch.column("text"), batch.column("places")):
+            for text, places in zip(batch.column("text"), batch.column("places")):
                 words = (text.as_py() or "").encode().split()
-                starts = rk.unpack_places(parts.as_py())
+                starts = rk.unpack_places(places.as_py())
                 gone = ta.covered(len(words), starts, WINDOW)
                 kept = b" ".join(compress(words, (~gone).tolist()) if len(starts) else words)
                 counts.append(len(words))
@@ -106,10 +106,10 @@ def remove_repeated_passages(docs: DataFrame, keep_text: bool = True) -> DataFra
     """
     keyed = rk.with_row_keys(docs)
     buckets = rk.bucket_count(docs)
-    anchors = rk.repeated_places(keyed.mapInArrow(_cover_anchors(buckets), rk.PACKED))
+    anchors = rk.repeated_places(keyed.mapInArrow(_cover_anchors(buckets), rk.PACKED), buckets)
     # Both joins shuffle the texts by the same key, so Spark moves them once and reuses the result.
     near = keyed.join(anchors.hint("merge"), keyed.row_key == anchors.marked_key, "left")
-    windows = rk.repeated_places(near.mapInArrow(_windows_around_anchors(buckets), rk.PACKED))
+    windows = rk.repeated_places(near.mapInArrow(_windows_around_anchors(buckets), rk.PACKED), buckets)
     marked = keyed.join(windows.hint("merge"), keyed.row_key == windows.marked_key, "left")
     return marked.mapInArrow(_cut_words(keep_text), RESULT)
 
