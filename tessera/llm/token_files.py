@@ -21,6 +21,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +31,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tessera.llm import text_arrays as ta
 from tessera.sources.landing import read_table
 from tessera.sources.tables import Workspace
 
 REMEMBERED_WORDS = 1_000_000
+ENCODED_TOGETHER = 10_000
+BLOCK_BYTES = 1 << 20
 END_ID = 2
 NULL_DOC = np.iinfo(np.int64).min
 READ_DOCS = 1000
@@ -44,6 +48,8 @@ class WordEncoder:
     """Encodes texts with a tokenizer that drops white space, remembering the words it has seen.
 
     Such a tokenizer never joins text across white space, so the ids of a text are those of its words.
+    Words are remembered by their hash in flat arrays of some 20 bytes a word, because a worker
+    keeps them for its next tasks.
     """
 
     def __init__(self, path: str) -> None:
@@ -52,19 +58,49 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[bytes, bytes] = {}
-
-    def encode_all(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian integers."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        known = self.known
-        split_texts = [(text or "").encode().split() for text in texts]
-        new = list({word for words in split_texts for word in words if word not in known})
-        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        for word, encoding in zip(new, encoded):
-            known[word] = np.array(encoding.ids, dtype=self.dtype).tobytes()
-        return [b"".join(map(known.__getitem__, words)) for words in split_texts]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes = np.zeros(0, dtype=np.uint64)
+        self.starts = np.zeros(0, dtype=np.int64)
+        self.sizes = np.zeros(0, dtype=np.int32)
+        self.ids = np.zeros(0, dtype=self.dtype)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Encodes words that are new; their hashes are sorted."""
+        sizes, ids = [], [self.ids]
+        for begin in range(0, len(words), ENCODED_TOGETHER):
+            encoded = self.tokenizer.encode_batch_fast(words[begin : begin + ENCODED_TOGETHER], add_special_tokens=False)
+            found = [encoding.ids for encoding in encoded]
+            sizes += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), dtype=self.dtype))
+        sizes = np.array(sizes, dtype=np.int32)
+        starts = len(self.ids) + np.cumsum(sizes, dtype=np.int64) - sizes
+        place = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, place, hashes)
+        self.starts = np.insert(self.starts, place, starts)
+        self.sizes = np.insert(self.sizes, place, sizes)
+        self.ids = np.concatenate(ids)
+
+    def encode_block(self, block: ta.TextBlock, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts of a block, each followed by ``end_id``, and their number for every text."""
+        if len(self.hashes) > REMEMBERED_WORDS:
+            self._forget()
+        words = ta.find_words(block)
+        distinct, first, word = np.unique(ta.word_hashes(block, words), return_index=True, return_inverse=True)
+        place = np.searchsorted(self.hashes, distinct)
+        new = np.ones(len(distinct), dtype=bool)
+        inside = place < len(self.hashes)
+        new[inside] = self.hashes[place[inside]] != distinct[inside]
+        if new.any():
+            data = block.data.tobytes()
+            spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())
+            self._learn(distinct[new], [data[a:b].decode() for a, b in spans])
+        known = np.searchsorted(self.hashes, distinct)
+        starts, sizes = self.starts[known][word], self.sizes[known][word].astype(np.int64)
+        ids = self.ids[ta.concatenated_ranges(starts, sizes)]
+        ends = np.append(0, np.cumsum(sizes))[words.bounds]
+        return np.insert(ids, ends[1:], end_id), np.diff(ends) + 1
 
 
 @lru_cache(maxsize=2)
@@ -91,7 +127,6 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_path)
         filesystem, root = _open_folder(folder)
-        end = np.array([end_id], dtype=encoder.dtype).tobytes()
         shard = f"shard-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}"
         filesystem.create_dir(root, recursive=True)
         n_docs = n_tokens = 0
@@ -101,16 +136,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
             filesystem.open_output_stream(f"{root}/{shard}.docs") as docs_file,
         ):
             for batch in batches:
-                for start in range(0, batch.num_rows, READ_DOCS):
-                    rows = batch.slice(start, READ_DOCS)
-                    encoded = encoder.encode_all(rows.column(1).to_pylist())
-                    sizes = np.array([len(e) for e in encoded], dtype=np.int64) // encoder.dtype.itemsize + 1
-                    ids_file.write(end.join(encoded) + end)
+                doc_ids = batch.column(0).fill_null(int(NULL_DOC)).to_numpy(zero_copy_only=False)
+                docs_file.write(doc_ids.astype("<i8").tobytes())
+                n_docs += batch.num_rows
+                for block in ta.text_blocks(batch.column(1), BLOCK_BYTES):
+                    ids, sizes = encoder.encode_block(block, end_id)
+                    ids_file.write(ids.tobytes())
                     offsets_file.write((n_tokens + np.cumsum(sizes) - sizes).astype("<i8").tobytes())
-                    doc_ids = rows.column(0).fill_null(int(NULL_DOC)).to_numpy(zero_copy_only=False)
-                    docs_file.write(doc_ids.astype("<i8").tobytes())
-                    n_docs += rows.num_rows
-                    n_tokens += int(sizes.sum())
+                    n_tokens += len(ids)
             offsets_file.write(np.array([n_tokens], dtype="<i8").tobytes())
         if n_docs:
             row = {
