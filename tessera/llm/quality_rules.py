@@ -81,7 +81,7 @@ def _row_statistics(block: ta.TextBlock) -> dict[str, np.ndarray]:
 
 def _statistics_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        blocks = [_row_statistics(block) for block in ta.text_blocks(batch.column("text"))]
+        blocks = [_row_statistics(block) for block in ta.text_blocks(batch.column("text"), ta.SMALL_BLOCK)]
         columns = [batch.column(i) for i in range(batch.num_columns) if batch.schema.names[i] != "text"]
         for name in STATISTICS:
             values = np.concatenate([b[name] for b in blocks]) if blocks else np.zeros(0)
