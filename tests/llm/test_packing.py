@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tessera.llm import token_files
+from tessera.llm import ngram_join, token_files
 from tessera.llm import repeated_keys as rk
 from tessera.llm import text_arrays as ta
 
@@ -29,6 +29,14 @@ def test_rows_found_in_a_bucket_do_not_grow_with_its_texts(buckets):
     assert sorted(marks.column("marked_key").to_pylist()) == sorted(keys.tolist())
 
 
+def test_prefixes_of_several_megabytes_of_text_travel_together():
+    texts = made_up_texts(1200, 400)
+    assert sum(map(len, texts)) > ta.BLOCK_BYTES
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    packed = list(ngram_join._prefix_entries(4, np.zeros(0, np.uint64))(iter([batch])))
+    assert [part.num_rows for part in packed] == [4]
+
+
 def test_remembered_words_take_little_memory():
     encoder = token_files.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     texts = [*made_up_texts(100, 300), "", " \n", "Don't stop, Élan!"]
