@@ -161,3 +161,16 @@ def test_merge_compares_only_repeated_and_stored_trips(spark, scratch_dir):
     assert all(r.fare_value == 1.0 for r in first)
     keys = spark.createDataFrame([("t7",), ("t9",)], "trip_uuid string").select(F.xxhash64("trip_uuid"))
     assert batch.filter(possible_match(F.xxhash64("trip_uuid"), keys)).count() < 200
+
+
+def test_audit_moves_only_deliveries_that_may_be_repeats(spark, scratch_dir):
+    schema = "trip_uuid string, pickup_datetime timestamp, source_file string, landed_at timestamp"
+    at = dt.datetime(2025, 3, 1)
+    ids = [f"t{n}" for n in range(200)] + ["t0", None]
+    batch = spark.createDataFrame([(key, at, "a.csv", at) for key in ids], schema)
+    merge = InsertOnlyMerge(spark, f"{scratch_dir}/silver", audit_path=f"{scratch_dir}/audit")
+    marked = merge._mark_repeats(batch, batch.dropna(subset=["trip_uuid"]), None)
+    assert marked.filter("__compare and trip_uuid is not null").count() < 50
+    merge(batch, 0)
+    (row,) = spark.read.parquet(f"{scratch_dir}/audit").collect()
+    assert (row.rows, row.quarantined, row.new_trips, row.repeats, row.in_file_copies) == (202, 1, 200, 0, 1)
