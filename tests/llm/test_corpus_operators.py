@@ -178,6 +178,34 @@ def test_similar_pair_among_texts_with_one_template(spark):
     assert got == {i: i for i in range(60)} | {41: 20}
 
 
+def test_sets_that_share_many_crowded_shingles_are_listed_once(spark):
+    """All texts are made up: 60 of them share a passage that is most of each, and no two are similar."""
+    passage = " ".join(f"p{i}" for i in range(44))
+    texts = [(i, passage + "".join(f" own{i}x{k}" for k in range(10))) for i in range(60)]
+    workspace = Workspace(spark)
+    frame = spark.createDataFrame(texts, "doc_id bigint, text string")
+    got = {r.doc_id: r.component_id for r in ngram_join.similar_documents(frame, workspace).collect()}
+    assert got == {i: i for i in range(60)}
+    members = spark.read.parquet(workspace.path("ngram_join", "members"))
+    assert members.count() == members.select("a").distinct().count() == 60
+
+
+def test_prefixes_of_similar_sets_share_the_matches_both_ask_for():
+    rng = np.random.default_rng(9)
+    for size, frequent, dropped in ((4, 1, 1), (20, 9, 3), (20, 18, 4), (100, 30, 20), (100, 90, 24)):
+        # Smaller hashes stand for rare tokens.
+        shared = np.sort(rng.permutation(10_000)[:size]).astype(np.uint64)
+        sets = [shared, np.sort(np.delete(shared, rng.permutation(size)[:dropped]))]
+        limit = shared[size - frequent]
+        sizes = np.array([len(s) for s in sets])
+        rare = np.array([np.sum(s < limit) for s in sets])
+        asked = ngram_join.rare_matches(sizes, rare)
+        prefixes = [s[:n] for s, n in zip(sets, ngram_join.prefix_sizes(sizes, asked))]
+        assert len(np.intersect1d(*prefixes)) >= asked.min() >= 1
+        for prefix, count in zip(prefixes, asked):
+            assert count == 1 or prefix[-1] < limit
+
+
 def test_sketches_never_rule_out_similar_sets():
     rng = np.random.default_rng(5)
     for size in (1, 4, 15, 70, 300, 5000):
