@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tessera.functions import content_hash, file_date
 from tessera.operators.checks import disagree, duplicate_keys, key_uniqueness, missing_dates
 from tessera.operators.cleanse import missing_any
+from tessera.operators.key_filter import maybe_repeated
 from tessera.plans.trips import SILVER_TRIPS_SQL, TRIP_REQUIRED, silver_trip_frame
 from tessera.plans.units import REQUIRED as UNIT_REQUIRED
 from tessera.sources.landing import TRIP_COLUMNS, trip_rows, unit_snapshots
@@ -239,6 +240,8 @@ def ignored_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tie_order = ["source_file", *[c for c in TRIP_COLUMNS if c != "trip_uuid"]]
     rows = trip_rows(spark, data_dir).filter(F.col("trip_uuid").isNotNull())
+    # Most trips are delivered once and need no comparison.
+    rows = rows.filter(maybe_repeated(rows, "trip_uuid"))
     rows = rows.withColumn("__back", -F.unix_micros("landed_at"))
     agg = rows.groupBy("trip_uuid").agg(
         F.count_distinct("landed_at").alias("__deliveries"),

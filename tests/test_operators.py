@@ -10,6 +10,7 @@ from tessera.operators.checks import audit_history, missing_dates
 from tessera.operators.cleanse import dedup_latest, split_required
 from tessera.operators.history import assign_surrogate_keys, build_history, detect_changes, history_in_application_order
 from tessera.operators.joins import point_in_time_join, unseen_rows
+from tessera.operators.key_filter import maybe_repeated
 from tessera.plans.trips import build_fact, latest_deliveries
 from tessera.streaming.silver import first_deliveries
 
@@ -371,3 +372,12 @@ def test_fact_plan_reads_only_needed_columns_and_broadcasts_versions(spark, data
     assert "BroadcastHashJoin" in plan and "NestedLoopJoin" not in plan
     unit_scan = [line for line in plan.split("\n") if "unit_snapshots.parquet" in line][0]
     assert "ReadSchema: struct<unit_code:string,unit_name:string,region:string,cost_center:string,snapshot_date:date" in unit_scan
+
+
+def test_only_keys_that_may_repeat_are_compared(spark):
+    """Made-up keys: a tenth of them come twice."""
+    keys = [(f"k{i}",) for i in range(5000)]
+    frame = spark.createDataFrame(keys + keys[::10] + [(None,)], "key string").repartition(4)
+    kept = [row.key for row in frame.filter(maybe_repeated(frame, "key")).collect()]
+    assert all(kept.count(key) == 2 for (key,) in keys[::10])
+    assert len(kept) < 1000 + 0.1 * len(keys)
