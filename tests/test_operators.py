@@ -11,7 +11,7 @@ from tessera.operators.cleanse import dedup_latest, split_required
 from tessera.operators.history import assign_surrogate_keys, build_history, detect_changes, history_in_application_order
 from tessera.operators.joins import point_in_time_join, unseen_rows
 from tessera.operators.key_filter import maybe_repeated
-from tessera.plans.trips import build_fact, latest_deliveries
+from tessera.plans.trips import build_fact, latest_deliveries, latest_deliveries_apart
 from tessera.streaming.silver import first_deliveries
 
 D = dt.date
@@ -381,3 +381,14 @@ def test_only_keys_that_may_repeat_are_compared(spark):
     kept = [row.key for row in frame.filter(maybe_repeated(frame, "key")).collect()]
     assert all(kept.count(key) == 2 for (key,) in keys[::10])
     assert len(kept) < 1000 + 0.1 * len(keys)
+
+
+def test_trips_delivered_once_are_kept_without_comparison(spark):
+    """Made-up trips: some come again later, some twice in one file, some without id or pickup."""
+    trips = [(f"t{i}", dt.datetime(2025, 1, 1 + i % 9), 1.0 * i, "a.csv", dt.datetime(2025, 2, 1)) for i in range(300)]
+    again = [(key, at, fare + 1, "b.csv", dt.datetime(2025, 2, 2)) for key, at, fare, *_ in trips[::7]]
+    broken = [(None, *trips[0][1:]), ("t999", None, *trips[0][2:])]
+    schema = "trip_uuid string, pickup_datetime timestamp_ntz, fare_value double, source_file string, landed_at timestamp"
+    rows = spark.createDataFrame(trips + trips[::11] + again + broken, schema)
+    kept = sorted(latest_deliveries_apart(rows).collect())
+    assert kept == sorted(latest_deliveries(rows).collect()) and len(kept) == 300
