@@ -190,6 +190,31 @@ def test_sets_that_share_many_crowded_shingles_are_listed_once(spark):
     assert members.count() == members.select("a").distinct().count() == 60
 
 
+def test_pairs_of_many_near_copies_grow_with_their_number(spark):
+    """All texts are made up: versions of one text with three to eight words replaced, so many are similar to some others only."""
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for i in range(400):
+        words = list(base)
+        for place in rng.sample(range(150), rng.randint(3, 8)):
+            words[place] = f"new{place}x{rng.randrange(3)}"
+        texts.append(words)
+    sets = [{tuple(words[i : i + 5]) for i in range(146)} for words in texts]
+    root = list(range(400))
+    for j, b in enumerate(sets):
+        for i, a in enumerate(sets[:j]):
+            if root[i] != root[j] and 100 * len(a & b) >= 75 * len(a | b):
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    workspace = Workspace(spark)
+    frame = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id bigint, text string")
+    got = {r.doc_id: r.component_id for r in ngram_join.similar_documents(frame, workspace).collect()}
+    assert got == dict(enumerate(root))
+    last = spark.read.parquet(workspace.path("ngram_join", "pairs_3"))
+    assert last.count() < 10 * len(texts)
+
+
 def test_prefixes_of_similar_sets_share_the_matches_both_ask_for():
     rng = np.random.default_rng(9)
     for size, frequent, dropped in ((4, 1, 1), (20, 9, 3), (20, 18, 4), (100, 30, 20), (100, 90, 24)):
